@@ -17,8 +17,9 @@ def over_full_span(
     aggregate: Callable[[Column], Column], value: Column, order: WindowSpec, span: int
 ) -> Column:
     """The aggregate of the last ``span`` values, or null if any of them is missing."""
-    frame = order.rowsBetween(1 - span, 0)
-    return F.when(F.count(value).over(frame) == span, aggregate(value).over(frame))
+    # A gap becomes NaN, which spreads through the aggregate. That is cheaper than counting each frame.
+    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(order.rowsBetween(1 - span, 0))
+    return F.when(F.row_number().over(order) >= span, F.nanvl(result, F.lit(None)))
 
 
 def moving_average(value: Column, order: WindowSpec, span: int) -> Column:

@@ -12,6 +12,11 @@ def sql_double(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> str:
+    """SQL for a linear combination of SQL expressions."""
+    return " + ".join(f"{sql_double(weight)} * {term}" for term, weight in zip(terms, weights))
+
+
 def double_array(numbers: Iterable[float]) -> Column:
     """A literal array, sent to the JVM in one call rather than one per element."""
     return F.expr(f"array({', '.join(map(sql_double, numbers))})")

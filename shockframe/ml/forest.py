@@ -62,8 +62,8 @@ class Forest:
         for feature, threshold, leaf in zip(self.feature, self.threshold, self.leaf):
             node = np.ones(n_rows, np.intp)
             for _ in range(n_leaves.bit_length() - 1):
-                node += node + (values.take(feature.take(node) + row_starts) > threshold.take(node))
-            total += leaf.take(node - n_leaves)
+                node += node + (values[feature[node] + row_starts] > threshold[node])
+            total += leaf[node - n_leaves]
         return total
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:

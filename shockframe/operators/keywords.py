@@ -39,29 +39,24 @@ def match_phrases(
     return texts.join(matches.drop(*scope), text_id)
 
 
-def _probe_width(length: Column) -> Column:
-    return F.coalesce(*(F.when(length >= width, width) for width in PROBE_WIDTHS))
-
-
 def _candidates(texts: DataFrame, phrases: DataFrame, text: str, scope: Sequence[str]) -> DataFrame:
     phrase, length, width, start, content = map(F.col, (PHRASE, "_length", "_width", "_start", "_content"))
     sized = phrases.withColumn("_length", F.length(phrase)).where(length > 0)
-    sized = sized.withColumn("_width", _probe_width(length))
+    sized = sized.withColumn("_width", F.coalesce(*(F.when(length >= size, size) for size in PROBE_WIDTHS)))
     n_lengths, widths = sized.agg(F.size(F.collect_set(length)), F.collect_set(width)).first()
-    # A slot has one row per length at most, so the slot table never exceeds MAX_SLOT_ROWS.
-    n_slots = max(MAX_SLOT_ROWS // max(n_lengths, 1), 1)
+    # Each length occurs in n_slots rows at most, so the slot table never exceeds MAX_SLOT_ROWS.
+    n_slots = max(MAX_SLOT_ROWS >> n_lengths.bit_length(), 1)
 
     def slot(head: Column) -> Column:
-        return F.pmod(F.xxhash64(*scope, head), F.lit(n_slots))
+        return width * n_slots + F.xxhash64(*scope, head).bitwiseAND(n_slots - 1)
 
     slots = sized.select(slot(phrase.substr(F.lit(1), width)).alias("_slot"), length).distinct()
     probes = (
         texts.withColumn("_content", search_form(F.col(text)))
-        .withColumn("_width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+        .withColumn("_width", F.explode(F.lit(widths or [1])))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)))))
         .withColumn("_slot", slot(content.substr(start, width)))
     )
     hits = probes.join(F.broadcast(slots), "_slot").withColumn(PHRASE, content.substr(start, length))
-    whole = (width == _probe_width(length)) & (F.length(phrase) == length)
     seen_earlier = F.contains(content.substr(F.lit(1), start + length - 2), phrase)
-    return hits.where(whole & ~seen_earlier).select(*texts.columns, PHRASE)
+    return hits.where((F.length(phrase) == length) & ~seen_earlier).select(*texts.columns, PHRASE)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shockframe.functions.numbers import double_array
 from shockframe.operators.skew import hot_keys, key_hash
-from shockframe.workspace import materialize, task_count
+from shockframe.workspace import materialize
 
 PIECE = "_piece"
 
@@ -39,11 +39,11 @@ class Pieces:
         hot = hot_keys(rows, keys)
         if not hot:
             return cls(keys, position)
-        count = 4 * task_count(rows.sparkSession)
+        count = 2 * sum(hot.values())
         shares = double_array(piece / count for piece in range(1, count))
         sketch = F.percentile_approx(position, shares, 10 * count)
-        cuts = rows.where(key_hash(keys).isin(hot)).agg(sketch).first()[0]
-        return cls(keys, position, hot, sorted(set(cuts)))
+        cuts = rows.where(key_hash(keys).isin(*hot)).agg(sketch).first()[0]
+        return cls(keys, position, list(hot), sorted(set(cuts)))
 
     @property
     def is_hot(self) -> Column:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,16 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
-    """Hashes of the keys with over half of a task's fair share of rows: at most two per task."""
-    most = 2 * task_count(rows.sparkSession)
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
+    """The hashes of the keys with over half of a task's fair share of rows, and the parts each needs.
+
+    There are at most two such keys per task, and twice as many parts in all.
+    """
+    most, min_rows = 2 * task_count(rows.sparkSession), min_rows or MIN_HOT_ROWS
     sizes = rows.select(key_hash(keys).alias("key")).rollup("key").count()
-    large = sizes.where(F.col("count") > (min_rows or MIN_HOT_ROWS))
-    counts = dict(large.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = counts.pop(None, 0)
-    return sorted(key for key, count in counts.items() if count * most > total)
+    largest = dict(sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(most + 1).collect())
+    part_size = max(largest.pop(None, 0) / most, min_rows)
+    return {key: math.ceil(size / part_size) for key, size in sorted(largest.items()) if size > part_size}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,19 +42,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", min_rows: int | None = None
 ) -> DataFrame:
-    """Inner or left join that deals the ``rows`` of a hot key out over all tasks.
+    """Inner or left join that deals the ``rows`` of a hot key out over several tasks.
 
     Only the ``other`` rows of those keys are copied to meet them. The salt is a hash of the row,
     so a task that is run again deals alike.
     """
-    tasks = task_count(rows.sparkSession)
-    is_hot = key_hash(on).isin(hot_keys(rows, on, min_rows))
-    salts = F.when(is_hot, tasks).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    keys = [*on, "_salt"]
+    tasks, keys = task_count(rows.sparkSession), list(on)
+    if hot := hot_keys(rows, on, min_rows):
+        parts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+        salts = F.when(key_hash(on).isin(*hot), parts[key_hash(on)]).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
     # A fixed task count keeps small inputs that have a large output from being merged into one task.
-    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys, how).drop("_salt")
+    return rows.repartition(tasks, *keys).join(other.repartition(tasks, *keys), keys, how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

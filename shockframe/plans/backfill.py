@@ -28,7 +28,7 @@ MAX_SPLITS = 64
 class NewsBackfill:
     """Stores capped daily sentiment in ``destination``, with a ledger of finished and failed chunks.
 
-    ``ranges`` gives each series' ``first_date`` and ``last_date``.
+    ``ranges`` gives each series' ``first_date`` and ``last_date``. Only the latter may move between runs.
     """
 
     pairs: DataFrame
@@ -56,7 +56,7 @@ class NewsBackfill:
         return self.ledger.read().where(F.col("error").isNotNull()).select(*CHUNK_COLUMNS, "error")
 
     def pending(self) -> DataFrame:
-        """The chunks that aren't finished, or whose dates have changed since they were."""
+        """The chunks that aren't finished, or that have grown since they were."""
         chunks = news.news_chunks(self.pairs, self.ranges, self.chunk_days)
         if not self.ledger.exists():
             return chunks

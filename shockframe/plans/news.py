@@ -20,7 +20,7 @@ from shockframe.operators.timeline import cut_into_chunks, extents
 CHUNK_DAYS = 31
 CHUNK_CAP = 250
 
-TOPIC = ("lang", PHRASE)
+TOPIC = (PHRASE, "lang")
 ARTICLE_ORDER = ("seendate", "article_id")
 POINTS_PER_UNIT = 10**SCORE_DECIMALS
 
@@ -63,7 +63,7 @@ def daily_totals(pairs: DataFrame, articles: DataFrame, lexicon: DataFrame) -> D
     """``sentiment_totals`` per series and day over all of ``articles``, without a cap."""
     topics = series_topics(pairs)
     found = find_articles(topics.select(*TOPIC).distinct(), articles)
-    scored = score_texts(found, lexicon, [*TOPIC, DATE, "article_id"], "title")
+    scored = score_texts(found, lexicon, ["article_id", *TOPIC, DATE], "title")
     return fan_out(sentiment_totals(scored, [*TOPIC, DATE]), topics, TOPIC).drop(*TOPIC)
 
 
@@ -94,7 +94,7 @@ def capped_sentiment(
     """``sentiment`` and ``n_articles`` per series and day, over its ``capped_articles``."""
     topics = series_topics(pairs)
     shortlist = _earliest_of_each_day(topics, articles, cap)
-    scored = score_texts(shortlist, lexicon, [*TOPIC, DATE, *ARTICLE_ORDER], "title")
+    scored = score_texts(shortlist, lexicon, ["article_id", "seendate", *TOPIC, DATE], "title")
     kept = _cap_chunks(scored, topics, ranges, chunk_days, cap)
     totals = sentiment_totals(kept, [SERIES, "chunk_no", DATE])
     return totals.select(*DAY_KEY, mean_sentiment(), "n_articles")

@@ -56,6 +56,7 @@ def with_indicators(prices: DataFrame, order: WindowSpec | None = None) -> DataF
     """Add returns, volatility, moving averages, bands, and relative strength with its parts.
 
     All share one shuffle and one sort, and those that a caller doesn't select are never computed.
+    ``order`` is each series by date unless given.
     """
     order, close = order or date_order(), F.col("close")
     steps = prices.withColumns(
@@ -103,9 +104,10 @@ def with_shock_label(
     return outlook.withColumns({TARGET: F.coalesce(known, F.lit(0)), "known_target": known})
 
 
-def labelled_prices(prices: DataFrame, order: WindowSpec | None = None) -> DataFrame:
-    """Prices with every indicator and every label column."""
-    return with_shock_label(with_indicators(prices, order), order)
+def labelled_prices(closes: DataFrame) -> DataFrame:
+    """Daily closes with every indicator and label column, and ``confirmed_on``, the day of the outcome."""
+    confirmed_on = F.lead(DATE, HORIZON).over(date_order())
+    return with_shock_label(with_indicators(closes)).withColumn("confirmed_on", confirmed_on)
 
 
 def price_features(closes: DataFrame) -> DataFrame:
@@ -115,9 +117,13 @@ def price_features(closes: DataFrame) -> DataFrame:
 
 def tick_features(quotes: DataFrame) -> DataFrame:
     """The same features tick by tick. A series that holds much of the feed is spread over many tasks."""
+
+    def label(ticks: DataFrame, order: WindowSpec) -> DataFrame:
+        return with_shock_label(with_indicators(ticks, order), order)
+
     usable, time = usable_quotes(quotes), F.col("quoted_at")
     latest = keep_latest(usable, [SERIES, "quoted_at"], ["quote_id"])
     ticks = latest.select(SERIES, time, reciprocal(F.col("rate")).alias("close"))
     pieces = Pieces.find(usable, [SERIES], epoch_seconds(time))
-    features = with_neighbours(ticks, pieces, time, labelled_prices, VOLATILITY_SPAN, HORIZON)
+    features = with_neighbours(ticks, pieces, time, label, behind=VOLATILITY_SPAN, ahead=HORIZON)
     return features.select(SERIES, time, *PRICE_FEATURES, TARGET)

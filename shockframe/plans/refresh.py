@@ -1,10 +1,13 @@
 """Keeping stored closes, and the tables derived from them, current as quotes arrive late or are corrected."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shockframe.columns import DATE, DAY_KEY, PRICE_FEATURES, SERIES, TARGET
-from shockframe.operators.timeline import date_order
+from shockframe.columns import DATE, DAY_KEY, SERIES
+from shockframe.operators.skew import join_lookup
+from shockframe.operators.timeline import date_order, extents
 from shockframe.plans import prices
 from shockframe.plans.prices import HORIZON, VOLATILITY_SPAN
 from shockframe.sources.store import Table
@@ -12,8 +15,8 @@ from shockframe.workspace import cached
 
 # The earliest label that a close can change needs a full volatility span behind it.
 CONTEXT_ROWS = HORIZON + VOLATILITY_SPAN
-# Most series have that many closes within this many days; older months are read only for the rest.
-USUAL_CONTEXT_DAYS = 75
+# Most series have that many closes within this many days; older closes are fetched only for the rest.
+USUAL_CONTEXT_DAYS = 70
 
 
 def merge_quotes(closes: Table, quotes: DataFrame) -> None:
@@ -21,38 +24,39 @@ def merge_quotes(closes: Table, quotes: DataFrame) -> None:
     closes.merge(prices.daily_closes(quotes), prices.merge_closes)
 
 
-def refresh_price_features(closes: Table, features: Table, quotes: DataFrame) -> None:
-    """Merge ``quotes`` into ``closes``, and upsert the feature rows that they can affect.
-
-    Running it again, also after a stop between the two tables, gives the same result.
-    """
-    with cached(prices.daily_closes(quotes)) as arrived:
-        closes.merge(arrived, prices.merge_closes)
-        features.upsert(affected_prices(closes.read(), arrived).select(*DAY_KEY, *PRICE_FEATURES, TARGET))
-
-
-def affected_prices(closes: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``prices.labelled_prices`` and ``confirmed_on`` for the closes within reach of an ``arrived`` day.
+def refresh_indicators(table: Table, quotes: DataFrame, columns: Sequence[str], keep: Column | None = None) -> None:
+    """Take ``quotes`` into a table of ``columns`` from ``prices.labelled_prices``, creating it if need be.
 
-    A close enters the indicators of the 30 rows after it and the labels of the ten rows before it.
+    Only the rows that the quotes can affect are computed again; those that then fail ``keep`` are
+    deleted. The closes are kept in a table of their own inside this one. Running again with the
+    same quotes, also after a stop between the two tables, gives the same result.
     """
-    flags = arrived.select(*DAY_KEY, F.lit(True).alias("arrived"))
-    history = _history(closes.select(*DAY_KEY, "close"), arrived).join(flags, list(DAY_KEY), "left")
+    closes = Table(table.spark, f"{table.path}/closes")
+    merge_quotes(closes, quotes)
+    current = closes.read().select(*DAY_KEY, "close")
+    if not table.exists():
+        table.upsert(prices.labelled_prices(current).select(*DAY_KEY, *columns), keep)
+        return
+    with cached(extents(prices.quoted_prices(quotes)).drop("n_rows")) as arrivals:
+        table.upsert(_within_reach(_history(current, arrivals)).select(*DAY_KEY, *columns), keep)
+
+
+def _history(closes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The closes of the series in ``arrivals``, from at least ``CONTEXT_ROWS`` before their ``first_date``."""
+    day, first = F.col(DATE), F.col("first_date")
+    is_recent = day >= F.date_sub(first, USUAL_CONTEXT_DAYS)
+    # As a literal, the earliest of these bounds lets the scan skip the months before it.
+    earliest = F.lit(arrivals.agg(F.date_sub(F.min(first), USUAL_CONTEXT_DAYS)).first()[0])
+    recent = closes.where(day >= earliest).join(arrivals, SERIES).where(is_recent)
+    context = recent.groupBy(*arrivals.columns).agg(F.count_if(day < first).alias("n_before"))
+    short = context.where(context.n_before < CONTEXT_ROWS).drop("n_before")
+    return recent.unionByName(join_lookup(closes, short, [SERIES]).where(~is_recent))
+
+
+def _within_reach(history: DataFrame) -> DataFrame:
+    """A close enters the labels of the ten rows before it and the indicators of the 30 rows after it."""
     order = date_order()
-    labelled = prices.labelled_prices(history).withColumns(
-        {
-            "confirmed_on": F.lead(DATE, HORIZON).over(order),
-            "arrived": F.max("arrived").over(order.rowsBetween(-VOLATILITY_SPAN, HORIZON)),
-        }
-    )
-    return labelled.where("arrived").drop("arrived")
-
-
-def _history(closes: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The closes of the series in ``arrived``, from at least ``CONTEXT_ROWS`` before their first arrival."""
-    firsts = arrived.groupBy(SERIES).agg(F.min(DATE).alias("first_arrival"))
-    horizon = F.date_sub(F.lit(arrived.agg(F.min(DATE)).first()[0]).cast("date"), USUAL_CONTEXT_DAYS)
-    recent = closes.where(F.col(DATE) >= horizon).join(firsts, SERIES)
-    context = recent.groupBy(SERIES).agg(F.count_if(F.col(DATE) < F.col("first_arrival")).alias("n_rows"))
-    older = closes.where(F.col(DATE) < horizon).join(context.where(context.n_rows < CONTEXT_ROWS), SERIES, "left_semi")
-    return recent.drop("first_arrival").unionByName(older)
+    too_early = F.lead(DATE, HORIZON).over(order) < F.col("first_date")
+    too_late = F.lag(DATE, VOLATILITY_SPAN).over(order) > F.col("last_date")
+    flagged = history.withColumn("affected", F.when(too_early | too_late, False).otherwise(True))
+    return prices.labelled_prices(flagged).where("affected")

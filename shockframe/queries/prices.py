@@ -117,11 +117,9 @@ def price_features_refresh(
     """Store the price features as they stood on ``since`` and refresh them; ``old_target`` is the label then."""
     quotes, earlier = QUOTES.read(spark, data_dir), QUOTES.arrived_before(since)
     features = Table(spark, destination or scratch_path(spark, "price_features"))
-    closes = Table(spark, f"{features.path}/closes")
-    closes.replace(prices.daily_closes(quotes.where(earlier)))
-    features.replace(prices.price_features(closes.read()))
+    refresh.refresh_indicators(features, quotes.where(earlier), [*PRICE_FEATURES, TARGET])
     old_targets = features.read().selectExpr(*DAY_KEY, f"{TARGET} AS old_target")
-    refresh.refresh_price_features(closes, features, quotes.where(~earlier))
+    refresh.refresh_indicators(features, quotes.where(~earlier), [*PRICE_FEATURES, TARGET])
     return features.read().join(old_targets, list(DAY_KEY), "left")
 
 

@@ -1,81 +1,62 @@
 """The tables that the streaming jobs hold once a whole archived feed has been replayed through them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shockframe.columns import DAY_KEY
 from shockframe.ml.classifier import ShockModel
 from shockframe.queries.models import stored_holdout
 from shockframe.sources.feeds import ARTICLES, LEXICON, OBSERVATIONS, PAIRS, PANEL_LOADS, QUOTES, SCORES
-from shockframe.sources.store import Table
 from shockframe.streaming import macro, models, news, prices
 from shockframe.streaming.replay import replay
 from shockframe.workspace import scratch_path
 
 
+def _pairs_and_lexicon(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"pairs": PAIRS.read(spark, data_dir), "lexicon": LEXICON.read(spark, data_dir)}
+
+
 def stream_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes, kept current as quotes, corrections and late quotes stream in."""
-    closes = Table(spark, scratch_path(spark, "closes"))
-    replay(spark, data_dir, [QUOTES], lambda quotes: prices.maintain_closes(quotes, closes))
-    return closes.read()
+    return replay(spark, data_dir, [QUOTES], prices.maintain_closes)
 
 
 def stream_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, volatility, averages, bands and relative strength, kept current as quotes stream in."""
-    features = Table(spark, scratch_path(spark, "price_features"))
-    replay(spark, data_dir, [QUOTES], lambda quotes: prices.maintain_price_features(quotes, features))
-    return features.read()
+    return replay(spark, data_dir, [QUOTES], prices.maintain_price_features)
 
 
 def stream_shock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shocks that the quote stream has confirmed and no correction has undone."""
-    alerts = Table(spark, scratch_path(spark, "alerts"))
-    replay(spark, data_dir, [QUOTES], lambda quotes: prices.maintain_shock_alerts(quotes, alerts))
-    return alerts.read()
+    return replay(spark, data_dir, [QUOTES], prices.maintain_shock_alerts)
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' daily news sentiment, kept current as articles stream in."""
-    pairs, lexicon = PAIRS.read(spark, data_dir), LEXICON.read(spark, data_dir)
-    days = Table(spark, scratch_path(spark, "sentiment"))
-    replay(spark, data_dir, [ARTICLES], lambda articles: news.maintain_daily_sentiment(articles, pairs, lexicon, days))
-    return days.read().select(*DAY_KEY, "sentiment", "n_articles")
+    job = partial(news.maintain_daily_sentiment, **_pairs_and_lexicon(spark, data_dir))
+    return replay(spark, data_dir, [ARTICLES], job).select(*DAY_KEY, "sentiment", "n_articles")
 
 
 def stream_sentiment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes with their day's sentiment, kept current from the quote stream and the news stream."""
-    pairs, lexicon = PAIRS.read(spark, data_dir), LEXICON.read(spark, data_dir)
-    days = Table(spark, scratch_path(spark, "days"))
-    replay(
-        spark,
-        data_dir,
-        [QUOTES, ARTICLES],
-        lambda quotes, articles: news.maintain_closes_with_sentiment(quotes, articles, pairs, lexicon, days),
-    )
-    return news.closes_with_sentiment(days)
+    job = partial(news.maintain_closes_with_sentiment, **_pairs_and_lexicon(spark, data_dir))
+    return news.traded_days(replay(spark, data_dir, [QUOTES, ARTICLES], job))
 
 
 def stream_macro_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each macro code's newest figure and yearly growth, kept current as releases and revisions stream in."""
-    latest = macro.latest_figures_table(spark, scratch_path(spark, "latest"))
-    replay(spark, data_dir, [OBSERVATIONS], lambda released: macro.maintain_latest_figures(released, latest))
-    return latest.read().drop("past_year")
+    return replay(spark, data_dir, [OBSERVATIONS], macro.maintain_latest_figures).drop("past_year")
 
 
 def stream_shock_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a classifier, then score every panel row with it as the row's cells stream in."""
-    saved, scores = scratch_path(spark, "model"), Table(spark, scratch_path(spark, "scores"))
+    saved = scratch_path(spark, "model")
     stored_holdout(spark, data_dir).fit().save(spark, saved)
-    replay(
-        spark,
-        data_dir,
-        [PANEL_LOADS],
-        lambda loads: models.maintain_shock_scores(loads, ShockModel.load(spark, saved), scores),
-    )
-    return scores.read()
+    job = partial(models.maintain_shock_scores, model=ShockModel.load(spark, saved))
+    return replay(spark, data_dir, [PANEL_LOADS], job)
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, cut_off: float = models.CUT_OFF) -> DataFrame:
     """Each model run's weekly confusion matrix and ratios, kept current as scored outcomes stream in."""
-    weekly = models.weekly_metrics_table(spark, scratch_path(spark, "weekly"))
-    replay(spark, data_dir, [SCORES], lambda outcomes: models.maintain_weekly_metrics(outcomes, weekly, cut_off))
-    return weekly.read()
+    return replay(spark, data_dir, [SCORES], partial(models.maintain_weekly_metrics, cut_off=cut_off))

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Rolling windows cost much CPU per byte, so small shuffles should keep their parallelism.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A whole job has more generated classes than the default cache holds, and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,13 +25,12 @@ class Feed:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table from its usual place in ``data_dir``."""
-        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+    def path_in(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
 
-    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table from a Parquet file or folder. Undeclared columns are left out."""
-        schema = self.schema
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table, whether it is one Parquet file or a folder of them. Undeclared columns are left out."""
+        path, schema = self.path_in(data_dir), self.schema
         check_schema(self.name, spark.read.parquet(path).schema, schema)
         return spark.read.schema(schema).parquet(path)
 

@@ -70,18 +70,22 @@ class Table:
         schema = StructType.fromJson(commit["schema"])
         return self.spark.read.load(folders, commit["format"], schema, **FORMAT_OPTIONS[commit["format"]])
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, self._latest_commit(), {}, notes or {})
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a task holds several small partitions or a part of a large one."""
+        return rows.withColumn(PART, F.expr(self.partitioning)).hint("rebalance", PART).drop(PART)
+
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table. Rows that are already ``arranged`` aren't shuffled again."""
+        self._commit(rows if arranged else self.arrange(rows), self._latest_commit(), {}, notes or {})
 
     def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, notes: Mapping | None = None
+        self, partitions: Collection[int], rows: DataFrame, notes: Mapping | None = None, arranged: bool = False
     ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and keep the other partitions."""
         previous = self._latest_commit()
         folders, earlier_notes = (previous["folders"], previous["notes"]) if previous else ({}, {})
         kept = {part: folder for part, folder in folders.items() if int(part) not in partitions}
-        self._commit(rows, previous, kept, {**earlier_notes, **(notes or {})})
+        self._commit(rows if arranged else self.arrange(rows), previous, kept, {**earlier_notes, **(notes or {})})
 
     def merge(
         self,
@@ -132,10 +136,7 @@ class Table:
         files.write_new(self.spark, f"{self.path}/_commits/{version:012d}.json", json.dumps(commit).encode())
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        # Rebalancing packs small partitions into one task and splits large ones over many.
-        laid_out = rows.withColumn(PART, F.expr(self.partitioning)).hint("rebalance", PART)
-        laid_out.sortWithinPartitions(PART, *self.keys).write.save(
-            folder, self.file_format, partitionBy=PART, **FORMAT_OPTIONS[self.file_format]
-        )
+        ordered = rows.withColumn(PART, F.expr(self.partitioning)).sortWithinPartitions(PART, *self.keys)
+        ordered.write.save(folder, self.file_format, partitionBy=PART, **FORMAT_OPTIONS[self.file_format])
         names = files.list_names(self.spark, folder)
         return [name.removeprefix(f"{PART}=") for name in names if name.startswith(f"{PART}=")]

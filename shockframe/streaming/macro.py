@@ -1,6 +1,6 @@
 """The newest figure of every macro code, from a stream of releases and revisions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,17 +15,13 @@ from shockframe.streaming.sink import each_batch
 CODE_BUCKETS = 8
 
 
-def latest_figures_table(spark: SparkSession, path: str) -> Table:
-    """A table with one row per code, for ``maintain_latest_figures``."""
-    return Table(spark, path, ["code"], by_hash("code", CODE_BUCKETS))
-
-
-def maintain_latest_figures(observations: DataFrame, latest: Table) -> DataStreamWriter:
+def maintain_latest_figures(observations: DataFrame, destination: str) -> DataStreamWriter:
     """Keep each code's latest-dated reading and, for a price index, its growth over twelve months.
 
     A code's latest date only moves forward. So its row carries the ``past_year`` of readings, and
     nothing older can ever be needed again.
     """
+    latest = Table(observations.sparkSession, destination, ["code"], by_hash("code", CODE_BUCKETS))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         versions = stored.unionByName(incoming).select("code", F.inline("past_year"))

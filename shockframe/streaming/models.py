@@ -1,6 +1,6 @@
 """Scoring panel rows as their cells stream in, and monitoring predictions as their outcomes do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,9 +17,10 @@ from shockframe.workspace import cached
 CUT_OFF = 0.5
 
 
-def maintain_shock_scores(loads: DataFrame, model: ShockModel, scores: Table) -> DataStreamWriter:
+def maintain_shock_scores(loads: DataFrame, destination: str, model: ShockModel) -> DataStreamWriter:
     """Score each series and day, and again whenever one of its cells arrives or is restated."""
-    stored = Table(scores.spark, f"{scores.path}/cells", CELL_KEY)
+    scores = Table(loads.sparkSession, destination)
+    stored = Table(loads.sparkSession, f"{destination}/cells", CELL_KEY)
     n_missing = F.expr(" + ".join(f"int({name} IS NULL)" for name in MODEL_FEATURES))
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -33,16 +34,12 @@ def maintain_shock_scores(loads: DataFrame, model: ShockModel, scores: Table) ->
     return each_batch(loads, scores, apply)
 
 
-def weekly_metrics_table(spark: SparkSession, path: str) -> Table:
-    """A table with one row per model run and week, for ``maintain_weekly_metrics``."""
-    return Table(spark, path, ["run_id", "week_start"], by_month("week_start"))
-
-
-def maintain_weekly_metrics(outcomes: DataFrame, weekly: Table, cut_off: float = CUT_OFF) -> DataStreamWriter:
+def maintain_weekly_metrics(outcomes: DataFrame, destination: str, cut_off: float = CUT_OFF) -> DataStreamWriter:
     """Keep each model run's weekly confusion matrix and its ratios.
 
     Four counters per run and week are small enough for Spark's own streaming state.
     """
+    weekly = Table(outcomes.sparkSession, destination, ["run_id", "week_start"], by_month("week_start"))
     week = period_start(F.col(DATE), "week").alias("week_start")
     totals = confusion(judged_rows(outcomes), ["run_id", week], prediction(F.col("score"), cut_off))
     return each_batch(totals, weekly, lambda changed, _: weekly.upsert(changed))

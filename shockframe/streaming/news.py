@@ -18,9 +18,10 @@ TOTALS = ("points", "n_articles")
 
 
 def maintain_daily_sentiment(
-    articles: DataFrame, pairs: DataFrame, lexicon: DataFrame, sentiment: Table
+    articles: DataFrame, destination: str, pairs: DataFrame, lexicon: DataFrame
 ) -> DataStreamWriter:
     """Keep each series' mean title sentiment per day, over all its articles."""
+    sentiment = Table(articles.sparkSession, destination)
 
     def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         totals = union_all([stored, incoming]).groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in TOTALS))
@@ -33,13 +34,14 @@ def maintain_daily_sentiment(
 
 
 def maintain_closes_with_sentiment(
-    quotes: DataFrame, articles: DataFrame, pairs: DataFrame, lexicon: DataFrame, days: Table
+    quotes: DataFrame, articles: DataFrame, destination: str, pairs: DataFrame, lexicon: DataFrame
 ) -> DataStreamWriter:
     """Keep one table of closes and their day's sentiment, whichever of the two arrives first.
 
     A day with only news is stored with a null close, in case a quote for it still comes;
-    ``closes_with_sentiment`` leaves such days out.
+    ``traded_days`` leaves such days out.
     """
+    days = Table(quotes.sparkSession, destination)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in TOTALS}
@@ -54,6 +56,6 @@ def maintain_closes_with_sentiment(
     return each_batch(union_all([quotes, articles]), days, apply)
 
 
-def closes_with_sentiment(days: Table) -> DataFrame:
-    """The current closes of a table kept by ``maintain_closes_with_sentiment``."""
-    return days.read().where(F.col("close").isNotNull()).select(*DAY_KEY, "close", "sentiment", "n_articles")
+def traded_days(days: DataFrame) -> DataFrame:
+    """The rows with a close among those kept by ``maintain_closes_with_sentiment``."""
+    return days.where(F.col("close").isNotNull()).select(*DAY_KEY, "close", "sentiment", "n_articles")

@@ -1,43 +1,32 @@
 """Closes, indicators and shock alerts from a stream of quotes."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shockframe.columns import DAY_KEY, PRICE_FEATURES
+from shockframe.columns import PRICE_FEATURES
 from shockframe.functions.indicators import is_shock
-from shockframe.plans import prices, refresh
+from shockframe.plans.refresh import merge_quotes, refresh_indicators
 from shockframe.sources.store import Table
 from shockframe.streaming.sink import each_batch
-from shockframe.workspace import cached
+
+ALERT_COLUMNS = ("confirmed_on", "forward_return", "threshold")
 
 
-def maintain_closes(quotes: DataFrame, closes: Table) -> DataStreamWriter:
+def maintain_closes(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Keep each day's last quote. One that arrives later but was quoted earlier replaces nothing."""
-    return each_batch(quotes, closes, lambda batch, _: refresh.merge_quotes(closes, batch))
+    closes = Table(quotes.sparkSession, destination)
+    return each_batch(quotes, closes, lambda batch, _: merge_quotes(closes, batch))
 
 
-def maintain_price_features(quotes: DataFrame, features: Table) -> DataStreamWriter:
+def maintain_price_features(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Keep every close's indicators, revising the later rows that a late or corrected quote enters."""
-    return _maintain_derived(quotes, features, PRICE_FEATURES)
+    features = Table(quotes.sparkSession, destination)
+    return each_batch(quotes, features, lambda batch, _: refresh_indicators(features, batch, PRICE_FEATURES))
 
 
-def maintain_shock_alerts(quotes: DataFrame, alerts: Table) -> DataStreamWriter:
+def maintain_shock_alerts(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Add an alert when a shock's outcome arrives; revise or withdraw it when a correction says so."""
+    alerts = Table(quotes.sparkSession, destination)
     stands = is_shock(F.col("forward_return"), F.col("threshold"))
-    return _maintain_derived(quotes, alerts, ["confirmed_on", "forward_return", "threshold"], stands)
-
-
-def _maintain_derived(
-    quotes: DataFrame, table: Table, columns: Sequence[str], keep: Column | None = None
-) -> DataStreamWriter:
-    closes = Table(table.spark, f"{table.path}/closes")
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(prices.daily_closes(batch)) as arrived:
-            closes.merge(arrived, prices.merge_closes)
-            table.upsert(refresh.affected_prices(closes.read(), arrived).select(*DAY_KEY, *columns), keep)
-
-    return each_batch(quotes, table, apply)
+    return each_batch(quotes, alerts, lambda batch, _: refresh_indicators(alerts, batch, ALERT_COLUMNS, stands))

@@ -1,4 +1,4 @@
-"""Running an archived feed through a streaming job, to fill a new table or to rehearse a change."""
+"""Running an archived feed through a streaming job, to rehearse a change or to audit the job."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shockframe.sources.feeds import Feed
+from shockframe.sources.store import Table
 from shockframe.workspace import scratch_path
 
 # A large first delivery for the history, then smaller ones, as in live use.
@@ -26,16 +27,19 @@ def replay(
     data_dir: str,
     feeds: Sequence[Feed],
     job: Callable[..., DataStreamWriter],
+    destination: str | None = None,
     cuts: Sequence[float] = DELIVERY_CUTS,
-) -> None:
-    """Deliver each feed's archive to an inbox in order of arrival, and let ``job`` catch up each time.
+) -> DataFrame:
+    """Deliver the feeds' archives to ``job`` in order of arrival, and return the table that it ends with.
 
-    ``job`` takes one stream per feed. It stops when it has caught up and restarts from its
-    checkpoint for the next delivery, just as it does when it runs on a schedule.
+    ``job`` takes one stream per feed and a destination. It stops when it has caught up with a
+    delivery and restarts from its checkpoint for the next, just as it does when it runs on a schedule.
     """
+    destination = destination or scratch_path(spark, "replayed")
     inboxes = [scratch_path(spark, feed.name) for feed in feeds]
     for delivery in zip(*(split_by_arrival(feed.read(spark, data_dir), feed.arrival, cuts) for feed in feeds)):
         for rows, inbox in zip(delivery, inboxes):
             rows.write.mode("append").parquet(inbox)
         streams = [feed.stream(spark, inbox) for feed, inbox in zip(feeds, inboxes)]
-        job(*streams).trigger(availableNow=True).start().awaitTermination()
+        job(*streams, destination).trigger(availableNow=True).start().awaitTermination()
+    return Table(spark, destination).read()

@@ -57,10 +57,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the ``with`` block."""
-    rows.persist()
-    try:
+    """Cache ``rows`` for the actions inside the ``with`` block, unless an outer block already does."""
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 
