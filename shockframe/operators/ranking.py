@@ -37,7 +37,7 @@ def ranking_report(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     and the highest wins a tie, so it is infinite if nothing beats chance. Tied scores count half in
     the AUC, which is null if a class is absent.
     """
-    return _summarize(_count_scores(rows, keys), _falling_scores(rows, keys))
+    return summarize_counts(_count_scores(rows, keys), _falling_scores(rows, keys))
 
 
 def estimated_ranking(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def estimated_ranking(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     groups = [*keys, "sizes"]
     classes = sketches.select(*groups, F.posexplode("classes").alias("label", "points"))
     points = classes.withColumn("score", F.explode("points"))
-    report = _summarize(_count_scores(points, groups), Pieces(groups, -score))
+    report = summarize_counts(_count_scores(points, groups), Pieces(groups, -score))
     threshold = F.when(F.col("auc").isNotNull(), F.col("threshold"))
     return report.select(*keys, "sizes.*", "auc", "gini", threshold.alias("threshold"))
 
@@ -131,7 +131,7 @@ def _product(left: Column, right: Column) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
-def _summarize(counts: DataFrame, pieces: Pieces) -> DataFrame:
+def summarize_counts(counts: DataFrame, pieces: Pieces) -> DataFrame:
     steps = running_totals(counts, pieces, CLASS_COUNTS)
     tp, fp = steps.positives_so_far, steps.negatives_so_far
     advantage = _product(tp, steps.negatives_total) - _product(fp, steps.positives_total)

@@ -62,7 +62,7 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     """Like ``score_texts``, with emoticons, idioms, special phrases and "n't" contractions too.
 
     A lexicon entry may have any number of words. The longest entry that starts at a word wins, and
-    takes the place of all its words. Boosters in capitals boost more.
+    takes the place of its words and of any entries that overlap it. Boosters in capitals boost more.
     """
     special = small_table(rows.sparkSession, SPECIAL_PHRASES, "token string, kind string, weight double")
     entries = lexicon.unionByName(special.join(lexicon, "token", "left_anti"))
@@ -76,9 +76,9 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     spelled = spans.where(place + span <= F.size("words")).withColumn(
         "token", F.translate(F.lower(F.when(span == 0, word).otherwise(phrase)), "’", "'")
     )
-    found = join_lookup(spelled.drop("words"), entries, ["token"], "left")
+    found = join_lookup(spelled.where(F.length("token") > 1).drop("words"), entries, ["token"], "left")
     is_entry = F.col("kind").isNotNull()
-    readings = found.where(is_entry | ((span == 1) & (F.length("token") > 1)))
+    readings = found.where(is_entry | (span == 1))
 
     order = Window.partitionBy(*keys).orderBy(place, is_entry.desc(), span.desc())
     covered_to = F.max(place + F.greatest(span, F.lit(1))).over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -94,10 +94,11 @@ def extend_calendar(rows: DataFrame, end: str, keys: Sequence[str] = (SERIES,))
 def with_yearly_growth(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``year_ago``, the value exactly twelve months earlier, and ``growth`` over it in percent."""
     day = F.col(DATE)
-    anniversaries = Window.partitionBy(*keys, F.month(day), F.dayofmonth(year_before(day)))
-    previous_year = anniversaries.orderBy(F.year(day)).rangeBetween(-1, -1)
-    # 28 and 29 February share a partition, and both look back to the 28th.
-    dated = rows.withColumn("year_ago", F.min_by(VALUE, day).over(previous_year))
+    anniversary = F.dayofmonth(year_before(day))
+    previous_year = Window.partitionBy(*keys, F.month(day), anniversary).orderBy(F.year(day)).rangeBetween(-1, -1)
+    # 29 February looks back to the 28th, but no date looks back to it.
+    comparable = F.when(F.dayofmonth(day) == anniversary, F.col(VALUE))
+    dated = rows.withColumn("year_ago", F.max(comparable).over(previous_year))
     return dated.withColumn("growth", percent_growth(F.col(VALUE), F.col("year_ago")))
 
 

@@ -2,16 +2,20 @@
 
 import datetime
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shockframe.operators import skew
 from shockframe.sources.feeds import ARTICLES, LEXICON, OBSERVATIONS, PAIRS, PANEL_LOADS, QUOTES, SCORES, Feed
 
 FEEDS = (PAIRS, QUOTES, OBSERVATIONS, ARTICLES, LEXICON, PANEL_LOADS, SCORES)
@@ -36,6 +40,33 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def by_day(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """Daily rows in pandas, indexed and ordered by series and date."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(["series_id", "obs_date"], verify_integrity=True).sort_index()
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The AUC by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def large_scale_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs count as too large to broadcast, and their bigger groups as hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.multiple(skew, BROADCAST_BYTES=-1, MIN_HOT_ROWS=3, MIN_HOT_SUBSCRIBERS=1):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def write_feeds(folder: Path, rows: Mapping[Feed, Sequence[Sequence]]) -> str:
     """Write a data folder; a feed without rows becomes an empty table."""
     for feed in FEEDS:
