@@ -66,28 +66,17 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     """
     special = small_table(rows.sparkSession, SPECIAL_PHRASES, "token string, kind string, weight double")
     entries = lexicon.unionByName(special.join(lexicon, "token", "left_anti"))
-    longest = entries.agg(F.max(T.occurrences(F.col("token"), " "))).first()[0] + 1
-    place, word, span = F.col("place"), F.col("word"), F.col("span")
-
-    words = _explode_words(rows, keys, text, T.raw_words(F.col(text)))
-    spans = words.withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(longest))))
-    phrase = T.trim_punctuation(F.array_join(F.slice("words", place + 1, span), " "))
-    # Span 0 stands for the word with its punctuation, which is how an emoticon is found.
-    spelled = spans.where(place + span <= F.size("words")).withColumn(
-        "token", F.translate(F.lower(F.when(span == 0, word).otherwise(phrase)), "’", "'")
-    )
-    found = join_lookup(spelled.where(F.length("token") > 1).drop("words"), entries, ["token"], "left")
-    is_entry = F.col("kind").isNotNull()
-    readings = found.where(is_entry | (span == 1))
+    plain = rows.withColumn(text, F.replace(text, F.lit("’"), F.lit("'")))
+    readings = _read_entries(_explode_words(plain, keys, text, T.raw_words(F.col(text))), entries)
 
-    order = Window.partitionBy(*keys).orderBy(place, is_entry.desc(), span.desc())
-    covered_to = F.max(place + F.greatest(span, F.lit(1))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    place, span, is_entry = F.col("place"), F.col("span"), F.col("kind").isNotNull()
+    order = Window.partitionBy(*keys).orderBy(place, is_entry.desc(), span.desc(), "entry")
+    covered_to = F.max(place + span).over(order.rowsBetween(Window.unboundedPreceding, -1))
     chosen = readings.withColumn("_free", place >= F.coalesce(covered_to, F.lit(0))).where("_free")
     contraction = ~is_entry & F.col("token").endswith("n't")
     terms = chosen.withColumns(
         {
             "place": F.row_number().over(order) - 1,
-            "word": T.trim_punctuation(word),
             "kind": F.when(contraction, "negator").otherwise(F.col("kind")),
             "weight": F.when(contraction, NEGATION).otherwise(F.col("weight")),
         }
@@ -96,6 +85,26 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     return rows.select(*keys).join(scores, list(keys), "left").fillna({"sentiment": 0.0})
 
 
+def _read_entries(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each way to read a word: alone, or as the start of an entry that is ``span`` words long."""
+
+    def with_token(rows: DataFrame, raw: Column) -> DataFrame:
+        """What is left without punctuation is looked up; if that is next to nothing, it may be an emoticon."""
+        trimmed = rows.withColumns({"raw": raw, "word": T.trim_punctuation(raw)})
+        token = F.expr("lower(IF(length(word) > 1, word, raw))")
+        return trimmed.where("length(raw) > 1").withColumn("token", token).drop("raw")
+
+    entry, span = F.col("entry"), F.col("span")
+    heads = with_token(entries.withColumnRenamed("token", "entry"), F.substring_index(entry, " ", 1))
+    heads = heads.withColumn("span", T.occurrences(entry, " ") + 1).drop("word")
+    found = join_lookup(with_token(words, F.col("word")), heads, ["token"], "left")
+    written = F.lower(T.trim_punctuation(F.array_join(F.slice("words", F.col("place") + 1, span), " ")))
+    checked = found.withColumn("fits", F.when(span > 1, written == entry).otherwise(span.isNotNull()))
+    return checked.where("fits OR length(word) > 1").withColumns(
+        {"kind": F.expr("IF(fits, kind, NULL)"), "span": F.expr("IF(fits, span, 1)")}
+    )
+
+
 def _explode_words(rows: DataFrame, keys: Sequence[str], text: str, words: Column) -> DataFrame:
     """One row per word, or a single row for a text without any, with what holds for the whole text."""
     content = F.col(text)

@@ -116,7 +116,7 @@ def end_of_period(
         F.struct(F.lit(grain).alias("grain"), period_start(F.col("_day"), grain).alias("period_start"))
         for grain in grains
     ]
-    spread = days.select("*", F.inline(F.array(*periods))).drop("_day")
+    spread = days.repartition(*keys).select("*", F.inline(F.array(*periods))).drop("_day")
     return keep_latest(spread, [*keys, "grain", "period_start"], order, n_rows=F.sum("n_rows"))
 
 

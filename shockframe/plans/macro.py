@@ -131,6 +131,6 @@ def _figures_as_known(observations: DataFrame) -> DataFrame:
     latest = newest_of_day.withColumn("newest", newest).select(
         *READING_KEY, year_before(F.col("newest.period")).alias("period"), f"newest.{VALUE}"
     )
-    revised = F.max_by(VALUE, "obs_id").over(date_order(["code", "period"]))
-    compared = join_as_of(latest, releases.select(*READING_KEY, "period", revised.alias("year_ago")), ["code", "period"])
+    revised = F.max_by(VALUE, "obs_id").over(date_order(["code", "period"])).alias("year_ago")
+    compared = join_as_of(latest, releases.select(*READING_KEY, "period", revised), ["code", "period"])
     return _as_measures(compared.withColumn("growth", percent_growth(F.col(VALUE), F.col("year_ago"))))

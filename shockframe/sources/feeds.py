@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shockframe.functions.dates import instant
+from shockframe.workspace import concurrently
 
 
 class SchemaError(ValueError):
@@ -112,7 +113,7 @@ class Sources:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
         feeds = (PAIRS, QUOTES, ARTICLES, LEXICON, OBSERVATIONS)
-        return cls(*(feed.read(spark, data_dir) for feed in feeds))
+        return cls(*concurrently(spark, lambda feed: feed.read(spark, data_dir), feeds))
 
     def received_before(self, moment: object) -> "Sources":
         """The sources as they stood at ``moment``."""

@@ -11,11 +11,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of ``folder``; none if it doesn't exist."""
+    """Sorted names of the entries of ``folder``."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 

@@ -3,13 +3,14 @@
 Spark's own overwrite mode deletes a folder before refilling it, so a stop in between loses the
 table. Here each write goes to a new folder, and a small commit file then tells readers which
 folder holds each partition. A merge rewrites only the partitions that it touches. A table has one
-writer at a time, and superseded files stay for readers that are still using them.
+writer at a time, and nothing is ever deleted, so readers can finish with the files that they began on.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,23 @@ def by_hash(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A state of a table. ``folders`` are ``<write>/part=<partition>``; version 0 is a table not yet written."""
+
+    version: int = 0
+    file_format: str = ""
+    schema: Mapping = field(default_factory=dict)
+    folders: Sequence[str] = ()
+    notes: Mapping = field(default_factory=dict)
+
+    def folders_of(self, partitions: Collection[int]) -> list[str]:
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A stored table. Reading one takes only its ``path``.
 
     ``keys`` identify a row and order the files. ``partitioning`` is an SQL expression that gives
     each row's partition as an integer with few distinct values. Writes may carry ``notes``, small
@@ -50,25 +65,28 @@ class Table:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        return self._latest_commit() is not None
+        return self._has_version(1)
 
-    def notes(self) -> dict:
+    def notes(self) -> Mapping:
         """The notes of the latest write, laid over those of the merges before it."""
-        commit = self._latest_commit()
-        return commit["notes"] if commit else {}
+        return self._current().notes
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, of all or some partitions. Later writes don't change the result."""
-        commit = self._latest_commit()
-        if commit is None:
+        current = self._current()
+        if not current.version:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = [
-            f"{self.path}/{folder}/{PART}={part}"
-            for part, folder in commit["folders"].items()
-            if partitions is None or int(part) in partitions
-        ]
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.load(folders, commit["format"], schema, **FORMAT_OPTIONS[commit["format"]])
+        folders = current.folders if partitions is None else current.folders_of(partitions)
+        reader = self.spark.read.format(current.file_format).options(**FORMAT_OPTIONS[current.file_format])
+        return reader.schema(StructType.fromJson(current.schema)).load([f"{self.path}/{name}" for name in folders])
+
+    def current_folders(self) -> list[str]:
+        """Where the current rows lie, for other tools. The table's other ``part=`` folders are superseded."""
+        return [f"{self.path}/{name}" for name in self._current().folders]
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall in."""
+        return {row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a task holds several small partitions or a part of a large one."""
@@ -76,22 +94,19 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
         """Make ``rows`` the whole table. Rows that are already ``arranged`` aren't shuffled again."""
-        self._commit(rows if arranged else self.arrange(rows), self._latest_commit(), {}, notes or {})
+        self._add(rows if arranged else self.arrange(rows), _Commit(self._current().version, notes=notes or {}))
 
     def replace_partitions(
         self, partitions: Collection[int], rows: DataFrame, notes: Mapping | None = None, arranged: bool = False
     ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and keep the other partitions."""
-        previous = self._latest_commit()
-        folders, earlier_notes = (previous["folders"], previous["notes"]) if previous else ({}, {})
-        kept = {part: folder for part, folder in folders.items() if int(part) not in partitions}
-        self._commit(rows if arranged else self.arrange(rows), previous, kept, {**earlier_notes, **(notes or {})})
+        current = self._current()
+        others = sorted(set(current.folders) - set(current.folders_of(partitions)))
+        kept = _Commit(current.version, folders=others, notes={**current.notes, **(notes or {})})
+        self._add(rows if arranged else self.arrange(rows), kept)
 
     def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping | None = None,
+        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Mapping | None = None
     ) -> None:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``."""
         if not self.exists():
@@ -111,32 +126,30 @@ class Table:
 
         self.merge(rows, overlay)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` fall in."""
-        return {row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()}
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:09d}.json"
+
+    def _has_version(self, version: int) -> bool:
+        return files.exists(self.spark, self._commit_path(version))
+
+    def _current(self) -> _Commit:
+        """Versions have no gaps, so bisection finds the last without listing a long history."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda version: not self._has_version(version))
+        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(last)))) if last else _Commit()
 
-    def _latest_commit(self) -> dict | None:
-        folder = f"{self.path}/_commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return json.loads(files.read_bytes(self.spark, f"{folder}/{names[-1]}")) if names else None
-
-    def _commit(self, rows: DataFrame, previous: dict | None, kept: Mapping, notes: Mapping) -> None:
-        version = previous["version"] + 1 if previous else 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        written = self._write(rows, f"{self.path}/{folder}")
-        if stray := sorted(kept.keys() & written):
-            raise ValueError(f"Rows fall in partitions that are not being replaced: {stray}")
-        commit = {
-            "version": version,
-            "format": self.file_format,
-            "schema": rows.schema.jsonValue(),
-            "folders": {**kept, **dict.fromkeys(written, folder)},
-            "notes": notes,
-        }
-        files.write_new(self.spark, f"{self.path}/_commits/{version:012d}.json", json.dumps(commit).encode())
-
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _add(self, rows: DataFrame, kept: _Commit) -> None:
+        """Write ``rows`` and commit them, with the folders and notes of ``kept``, as its next version."""
+        version = kept.version + 1
+        write = f"v{version}-{uuid.uuid4().hex[:8]}"
         ordered = rows.withColumn(PART, F.expr(self.partitioning)).sortWithinPartitions(PART, *self.keys)
-        ordered.write.save(folder, self.file_format, partitionBy=PART, **FORMAT_OPTIONS[self.file_format])
-        names = files.list_names(self.spark, folder)
-        return [name.removeprefix(f"{PART}=") for name in names if name.startswith(f"{PART}=")]
+        writer = ordered.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer.partitionBy(PART).save(f"{self.path}/{write}")
+        parts = [name for name in files.list_names(self.spark, f"{self.path}/{write}") if name.startswith(f"{PART}=")]
+        if clashes := [folder for folder in kept.folders if folder.rpartition("/")[2] in parts]:
+            raise ValueError(f"Rows fall in partitions that are not being replaced: {clashes}")
+        folders = [*kept.folders, *(f"{write}/{part}" for part in parts)]
+        commit = _Commit(version, self.file_format, rows.schema.jsonValue(), folders, kept.notes)
+        files.write_new(self.spark, self._commit_path(version), json.dumps(asdict(commit)).encode())

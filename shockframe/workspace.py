@@ -1,7 +1,6 @@
 """Where jobs keep intermediate results, so that losing an executor loses nothing."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager

@@ -54,8 +54,8 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, few):
 
 
 def cut_anyhow(rows, cuts):
-    hashes = [row[0] for row in rows.where("key IS DISTINCT FROM 0").select(skew.key_hash(["key"])).distinct().collect()]
-    return Pieces(["key"], F.col("position"), hashes, cuts)
+    hot = rows.where("key IS DISTINCT FROM 0").select(skew.key_hash(["key"])).distinct()
+    return Pieces(["key"], F.col("position"), [row[0] for row in hot.collect()], cuts)
 
 
 CUTS = [[150.0], [1.0, 2.0, 3.0, 50.0, 52.0, 299.0], [float(n) for n in range(0, 300, 2)]]
