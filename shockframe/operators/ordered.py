@@ -9,15 +9,16 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shockframe.functions.numbers import double_array
 from shockframe.operators.skew import hot_keys, key_hash
 from shockframe.workspace import materialize
 
 PIECE = "_piece"
+PROBES_PER_PIECE = 50
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,15 @@ class Pieces:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], position: Column) -> "Pieces":
-        """Measure the groups, and cut the hot ones at quantiles of their positions."""
+        """Measure the groups, and cut the hot ones at estimated quantiles, as a range partitioner does."""
         hot = hot_keys(rows, keys)
         if not hot:
             return cls(keys, position)
-        count = 2 * sum(hot.values())
-        shares = double_array(piece / count for piece in range(1, count))
-        sketch = F.percentile_approx(position, shares, 10 * count)
-        cuts = rows.where(key_hash(keys).isin(*hot)).agg(sketch).first()[0]
-        return cls(keys, position, list(hot), sorted(set(cuts)))
+        count = 2 * sum(size.parts for size in hot.values())
+        share = min(PROBES_PER_PIECE * count / sum(size.rows for size in hot.values()), 1.0)
+        probes = rows.where(key_hash(keys).isin(*hot)).sample(share, seed=0).select(position).toArrow()
+        cuts = np.quantile(probes[0], np.arange(1, count) / count, method="lower")
+        return cls(keys, position, list(hot), np.unique(cuts).tolist())
 
     @property
     def is_hot(self) -> Column:

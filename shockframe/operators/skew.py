@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,20 @@ MIN_HOT_ROWS = 20_000
 MIN_HOT_SUBSCRIBERS = 100
 
 
+class HotKey(NamedTuple):
+    """How many rows a hot key has, and over how many tasks they should be spread."""
+
+    rows: int
+    parts: int
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Without keys the whole table is one group."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
-    """The hashes of the keys with over half of a task's fair share of rows, and the parts each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, HotKey]:
+    """The keys with over half of a task's fair share of rows, by their ``key_hash``.
 
     There are at most two such keys per task, and twice as many parts in all.
     """
@@ -27,7 +35,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None)
     sizes = rows.select(key_hash(keys).alias("key")).rollup("key").count()
     largest = dict(sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(most + 1).collect())
     part_size = max(largest.pop(None, 0) / most, min_rows)
-    return {key: math.ceil(size / part_size) for key, size in sorted(largest.items()) if size > part_size}
+    return {key: HotKey(size, math.ceil(size / part_size)) for key, size in largest.items() if size > part_size}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,7 +57,7 @@ def join_salted(
     """
     tasks, keys = task_count(rows.sparkSession), list(on)
     if hot := hot_keys(rows, on, min_rows):
-        parts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+        parts = F.expr(f"map({', '.join(f'{key}L, {size.parts}' for key, size in hot.items())})")
         salts = F.when(key_hash(on).isin(*hot), parts[key_hash(on)]).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
