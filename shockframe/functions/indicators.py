@@ -6,30 +6,27 @@ time. Spans count rows, not calendar days; they end at the current row and give
 
 import math
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from shockframe.functions.numbers import log_ratio
 
-
-def over_full_span(
-    aggregate: Callable[[Column], Column], value: Column, order: WindowSpec, span: int
-) -> Column:
-    """The aggregate of the last ``span`` values, or null if any of them is missing."""
-    # A gap becomes NaN, which spreads through the aggregate. That is cheaper than counting each frame.
-    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(order.rowsBetween(1 - span, 0))
-    return F.when(F.row_number().over(order) >= span, F.nanvl(result, F.lit(None)))
+BLOCK_SIZES = range(10, 4, -1)
 
 
 def moving_average(value: Column, order: WindowSpec, span: int) -> Column:
-    """Plain mean of the last ``span`` values."""
-    return over_full_span(F.sum, value, order, span) / span
+    """Plain mean of the last ``span`` values, or null if any of them is missing."""
+    return _once_full(sum(_blocks(F.sum, value, order, span)) / span, order, span)
 
 
 def moving_deviation(value: Column, order: WindowSpec, span: int) -> Column:
-    """Sample deviation of the last ``span`` values; exactly 0 if they are all equal."""
-    return over_full_span(F.stddev_samp, value, order, span)
+    """Sample deviation of the last ``span`` values: null if any is missing, exactly 0 if all are equal."""
+    sums, variances = _blocks(F.sum, value, order, span), _blocks(F.var_pop, value, order, span)
+    within_blocks = sum(variances) * (span / len(sums))
+    between_blocks = sum((one - other) ** 2 for one, other in combinations(sums, 2)) / span
+    return _once_full(F.sqrt((within_blocks + between_blocks) / (span - 1)), order, span)
 
 
 def trailing_return(price: Column, order: WindowSpec, rows: int = 1) -> Column:
@@ -65,3 +62,18 @@ def shock_threshold(volatility: Column, horizon: int, multiplier: float = 1) ->
 def is_shock(move: Column, threshold: Column) -> Column:
     """Whether a rise or a fall reaches the threshold; null while either is unknown."""
     return F.abs(move) >= threshold
+
+
+def _blocks(aggregate: Callable[[Column], Column], value: Column, order: WindowSpec, span: int) -> list[Column]:
+    """The aggregate over each of the equal, consecutive blocks that make up the span.
+
+    Spark adds up a sliding frame afresh for every row. So only the newest block is computed, and the
+    older ones are fetched from earlier rows. A missing value becomes NaN, which spreads to the result.
+    """
+    size = next((size for size in BLOCK_SIZES if span % size == 0), span)
+    newest = aggregate(F.coalesce(value, F.lit(math.nan))).over(order.rowsBetween(1 - size, 0))
+    return [F.lag(newest, back).over(order) for back in range(0, span, size)]
+
+
+def _once_full(result: Column, order: WindowSpec, span: int) -> Column:
+    return F.when(F.row_number().over(order) >= span, F.nanvl(result, F.lit(None)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shockframe.columns import PRICE_FEATURES
-from shockframe.functions.indicators import moving_average
+from shockframe.functions.indicators import moving_average, moving_deviation
 from shockframe.operators.timeline import date_order
 from shockframe.plans import prices
 from shockframe.sources.feeds import QUOTES
@@ -81,6 +81,16 @@ def test_a_span_with_a_gap_is_null(spark):
     assert column(averaged, "mean") == [None, 1.5, None, None, 5, 7]
 
 
+@pytest.mark.parametrize("span", [3, 13, 24, 50])
+def test_any_span_matches_numpy_even_far_from_zero(spark, span):
+    values = 1e6 + random_walk(70)
+    both = F.array(*(moving(F.col("close"), date_order(), span) for moving in (moving_average, moving_deviation)))
+    actual = column(closes(spark, values).withColumn("both", both), "both")
+    frames = np.lib.stride_tricks.sliding_window_view(values, span)
+    assert actual[: span - 1] == [[None, None]] * (span - 1)
+    np.testing.assert_allclose(actual[span - 1 :], np.c_[frames.mean(axis=1), frames.std(axis=1, ddof=1)], rtol=1e-6)
+
+
 def test_indicators_ignore_later_closes_and_other_series(spark):
     walk = random_walk(60)
     alone = prices.with_indicators(closes(spark, walk[:50]))

@@ -21,7 +21,7 @@ def test_all_price_indicators_share_one_shuffle_after_the_closes(spark, odd_dir)
 
 def test_unselected_indicators_are_not_computed(spark, odd_dir):
     plan = physical_plan(shocks.shock_rate(spark, odd_dir))
-    assert "RowFrame, -29" in plan and "RowFrame, -19" not in plan and "RowFrame, -13" not in plan
+    assert plan.count("var_pop(") == 1 and "greatest(" not in plan
 
 
 def test_restated_cells_are_resolved_and_pivoted_in_one_shuffle(spark, odd_dir):

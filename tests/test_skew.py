@@ -27,7 +27,7 @@ def few(spark):
 
 
 def test_only_the_large_key_is_hot(skewed):
-    assert list(skew.hot_keys(skewed, ["key"]).values()) == [4]
+    assert list(skew.hot_keys(skewed, ["key"]).values()) == [skew.HotKey(rows=N_ROWS // 3, parts=4)]
     assert skew.hot_keys(skewed.where("key > 0"), ["key"]) == {}
 
 
