@@ -1,5 +1,7 @@
 """Date parsing and calendar arithmetic. Bad text gives null, and the session's zone never matters."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(COMPACT_DAY), dashed.try_cast("date"))
 
 
-def instant(moment: object) -> Column:
+def instant(moment: datetime.date | str) -> Column:
     """A date, a time or its ISO text as a literal timestamp without a zone."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 

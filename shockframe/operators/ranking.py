@@ -40,6 +40,33 @@ def ranking_report(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return summarize_counts(_count_scores(rows, keys), _falling_scores(rows, keys))
 
 
+def summarize_counts(counts: DataFrame, pieces: Pieces) -> DataFrame:
+    """The ``ranking_report`` of a table that counts the ``positives`` and ``negatives`` at each distinct score."""
+    steps = running_totals(counts, pieces, CLASS_COUNTS)
+    tp, fp = steps.positives_so_far, steps.negatives_so_far
+    advantage = _product(tp, steps.negatives_total) - _product(fp, steps.positives_total)
+    cut_off = F.struct(advantage, steps.score, tp.alias("tp"), fp.alias("fp"))
+    totals = steps.groupBy(*pieces.keys).agg(
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("n_positive"),
+        F.coalesce(F.sum("negatives"), F.lit(0)).alias("n_negative"),
+        F.sum(_product(steps.negatives, 2 * tp - steps.positives)).cast("double").alias("half_wins"),
+        F.max(F.when(advantage > 0, cut_off)).alias("best"),
+    )
+    report = totals.selectExpr(
+        *pieces.keys,
+        "n_positive",
+        "n_negative",
+        "n_positive + n_negative AS n_rows",
+        "try_divide(half_wins, 2D * n_positive * n_negative) AS auc",
+        "coalesce(best.score, double('inf')) AS threshold",
+        "n_negative - coalesce(best.fp, 0) AS tn",
+        "coalesce(best.fp, 0) AS fp",
+        "n_positive - coalesce(best.tp, 0) AS fn",
+        "coalesce(best.tp, 0) AS tp",
+    )
+    return report.withColumns({"gini": metrics.gini(F.col("auc")), **metrics.outcome_ratios()})
+
+
 def estimated_ranking(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact class sizes, AUC within 0.003 and a cut-off within 0.006 of the best, from one pass.
 
@@ -47,16 +74,11 @@ def estimated_ranking(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     shares = double_array((point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS))
     label, score = F.col("label"), F.col("score")
-    sketches = rows.groupBy(*keys).agg(
-        F.struct(F.count_if(label == 1).alias("n_positive"), F.count_if(label == 0).alias("n_negative")).alias(
-            "sizes"
-        ),
-        F.array(
-            *(F.percentile_approx(F.when(label == value, score), shares, SKETCH_ACCURACY) for value in (0, 1))
-        ).alias("classes"),
-    )
+    sizes = F.struct(F.count_if(label == 1).alias("n_positive"), F.count_if(label == 0).alias("n_negative"))
+    sketches = F.array(*(F.percentile_approx(F.when(label == n, score), shares, SKETCH_ACCURACY) for n in (0, 1)))
+    reduced = rows.groupBy(*keys).agg(sizes.alias("sizes"), sketches.alias("sketches"))
     groups = [*keys, "sizes"]
-    classes = sketches.select(*groups, F.posexplode("classes").alias("label", "points"))
+    classes = reduced.select(*groups, F.posexplode("sketches").alias("label", "points"))
     points = classes.withColumn("score", F.explode("points"))
     report = summarize_counts(_count_scores(points, groups), Pieces(groups, -score))
     threshold = F.when(F.col("auc").isNotNull(), F.col("threshold"))
@@ -72,7 +94,7 @@ def roc_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return counts.withColumn("kept", (is_first | ~step.eqNullSafe(F.lead(step).over(order))).cast("int"))
 
     pieces = _falling_scores(rows, keys)
-    flagged = with_neighbours(_count_scores(rows, keys), pieces, pieces.position, flag_corners, 1, 1)
+    flagged = with_neighbours(_count_scores(rows, keys), pieces, pieces.position, flag_corners, behind=1, ahead=1)
     steps = running_totals(flagged, pieces, [*CLASS_COUNTS, "kept"]).where("kept = 1")
     origin = "struct(0L AS point_no, double('inf') AS threshold, 0L AS tp, 0L AS fp)"
     point = "struct(kept_so_far AS point_no, score AS threshold, positives_so_far AS tp, negatives_so_far AS fp)"
@@ -129,29 +151,3 @@ def _count_scores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _product(left: Column, right: Column) -> Column:
     """A product of two counts, which can exceed 64 bits and must stay exact for ties to be ties."""
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
-
-
-def summarize_counts(counts: DataFrame, pieces: Pieces) -> DataFrame:
-    steps = running_totals(counts, pieces, CLASS_COUNTS)
-    tp, fp = steps.positives_so_far, steps.negatives_so_far
-    advantage = _product(tp, steps.negatives_total) - _product(fp, steps.positives_total)
-    cut_off = F.struct(advantage, steps.score, tp.alias("tp"), fp.alias("fp"))
-    totals = steps.groupBy(*pieces.keys).agg(
-        F.coalesce(F.sum("positives"), F.lit(0)).alias("n_positive"),
-        F.coalesce(F.sum("negatives"), F.lit(0)).alias("n_negative"),
-        F.sum(_product(steps.negatives, 2 * tp - steps.positives)).cast("double").alias("half_wins"),
-        F.max(F.when(advantage > 0, cut_off)).alias("best"),
-    )
-    report = totals.selectExpr(
-        *pieces.keys,
-        "n_positive",
-        "n_negative",
-        "n_positive + n_negative AS n_rows",
-        "try_divide(half_wins, 2D * n_positive * n_negative) AS auc",
-        "coalesce(best.score, double('inf')) AS threshold",
-        "n_negative - coalesce(best.fp, 0) AS tn",
-        "coalesce(best.fp, 0) AS fp",
-        "n_positive - coalesce(best.tp, 0) AS fn",
-        "coalesce(best.tp, 0) AS tp",
-    )
-    return report.withColumns({"gini": metrics.gini(F.col("auc")), **metrics.outcome_ratios()})

@@ -11,8 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockframe.functions import text as T
 from shockframe.functions.numbers import away_from_zero
+from shockframe.functions.text import (
+    has_lower_case,
+    is_upper_case,
+    occurrences,
+    raw_words,
+    trim_punctuation,
+    trimmed_words,
+)
 from shockframe.operators.skew import join_lookup
 from shockframe.workspace import small_table
 
@@ -26,7 +33,8 @@ SATURATION = 15
 NEGATION, DAMPING = -0.74, -0.293
 SCORE_DECIMALS = 4
 
-# The method's idioms and special phrases, as lexicon entries. A 'plain' phrase only hides its words.
+# The method's idioms and special phrases, as lexicon entries. An 'amplifier' multiplies like a
+# negator, and a 'plain' phrase only hides its words.
 SPECIAL_PHRASES = (
     ("bad ass", "word", 1.5),
     ("cut the mustard", "word", 2.0),
@@ -53,7 +61,7 @@ def score_texts(rows: DataFrame, lexicon: DataFrame, keys: Sequence[str], text:
     The rules cover capitals, boosters and negators up to three words back, a contrasting 'but',
     and exclamation and question marks.
     """
-    words = _explode_words(rows, keys, text, T.trimmed_words(F.col(text))).drop("words")
+    words = _explode_words(rows, keys, text, trimmed_words(F.col(text))).drop("words")
     terms = join_lookup(words.withColumn("token", F.lower("word")), lexicon, ["token"], "left")
     return _score_terms(terms, keys, emphasized_kinds=["word"])
 
@@ -67,7 +75,7 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     special = small_table(rows.sparkSession, SPECIAL_PHRASES, "token string, kind string, weight double")
     entries = lexicon.unionByName(special.join(lexicon, "token", "left_anti"))
     plain = rows.withColumn(text, F.replace(text, F.lit("’"), F.lit("'")))
-    readings = _read_entries(_explode_words(plain, keys, text, T.raw_words(F.col(text))), entries)
+    readings = _read_entries(_explode_words(plain, keys, text, raw_words(F.col(text))), entries)
 
     place, span, is_entry = F.col("place"), F.col("span"), F.col("kind").isNotNull()
     order = Window.partitionBy(*keys).orderBy(place, is_entry.desc(), span.desc(), "entry")
@@ -90,15 +98,15 @@ def _read_entries(words: DataFrame, entries: DataFrame) -> DataFrame:
 
     def with_token(rows: DataFrame, raw: Column) -> DataFrame:
         """What is left without punctuation is looked up; if that is next to nothing, it may be an emoticon."""
-        trimmed = rows.withColumns({"raw": raw, "word": T.trim_punctuation(raw)})
+        trimmed = rows.withColumns({"raw": raw, "word": trim_punctuation(raw)})
         token = F.expr("lower(IF(length(word) > 1, word, raw))")
         return trimmed.where("length(raw) > 1").withColumn("token", token).drop("raw")
 
     entry, span = F.col("entry"), F.col("span")
     heads = with_token(entries.withColumnRenamed("token", "entry"), F.substring_index(entry, " ", 1))
-    heads = heads.withColumn("span", T.occurrences(entry, " ") + 1).drop("word")
+    heads = heads.withColumn("span", occurrences(entry, " ") + 1).drop("word")
     found = join_lookup(with_token(words, F.col("word")), heads, ["token"], "left")
-    written = F.lower(T.trim_punctuation(F.array_join(F.slice("words", F.col("place") + 1, span), " ")))
+    written = F.lower(trim_punctuation(F.array_join(F.slice("words", F.col("place") + 1, span), " ")))
     checked = found.withColumn("fits", F.when(span > 1, written == entry).otherwise(span.isNotNull()))
     return checked.where("fits OR length(word) > 1").withColumns(
         {"kind": F.expr("IF(fits, kind, NULL)"), "span": F.expr("IF(fits, span, 1)")}
@@ -108,11 +116,11 @@ def _read_entries(words: DataFrame, entries: DataFrame) -> DataFrame:
 def _explode_words(rows: DataFrame, keys: Sequence[str], text: str, words: Column) -> DataFrame:
     """One row per word, or a single row for a text without any, with what holds for the whole text."""
     content = F.col(text)
-    exclamations = F.least(T.occurrences(content, "!"), F.lit(MAX_EXCLAMATIONS))
-    questions = F.least(T.occurrences(content, "?"), F.lit(len(QUESTION_EMPHASIS) - 1))
+    exclamations = F.least(occurrences(content, "!"), F.lit(MAX_EXCLAMATIONS))
+    questions = F.least(occurrences(content, "?"), F.lit(len(QUESTION_EMPHASIS) - 1))
     emphasis = EXCLAMATION_EMPHASIS * exclamations + F.get(F.lit(list(QUESTION_EMPHASIS)), questions)
     texts = rows.select(
-        *keys, words.alias("words"), emphasis.alias("emphasis"), T.has_lower_case(content).alias("mixed_case")
+        *keys, words.alias("words"), emphasis.alias("emphasis"), has_lower_case(content).alias("mixed_case")
     )
     return texts.select("*", F.posexplode_outer("words").alias("place", "word"))
 
@@ -120,7 +128,7 @@ def _explode_words(rows: DataFrame, keys: Sequence[str], text: str, words: Colum
 def _score_terms(terms: DataFrame, keys: Sequence[str], emphasized_kinds: Sequence[str]) -> DataFrame:
     place, kind, weight, value = map(F.col, ("place", "kind", "weight", "value"))
     is_contrast = F.col("token") == CONTRAST_WORD
-    shouted = kind.isin(*emphasized_kinds) & F.col("mixed_case") & T.is_upper_case(F.col("word"))
+    shouted = kind.isin(*emphasized_kinds) & F.col("mixed_case") & is_upper_case(F.col("word"))
     # Only terms that matter are shuffled. A text's first word goes too, so that every text gets a score.
     relevant = terms.where(kind.isNotNull() | is_contrast | (F.coalesce(place, F.lit(0)) == 0)).select(
         *keys,

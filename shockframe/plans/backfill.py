@@ -75,7 +75,7 @@ class NewsBackfill:
     def store(self, chunks: DataFrame) -> None:
         """Store the days of ``chunks``, then record them. After a stop in between, both are safely redone."""
         first, last = chunks.agg(F.min("chunk_start"), F.max("chunk_end")).first()
-        articles = self.articles.where(news.seen_between(first, last))
+        articles = self.articles.where(news.seen_between(first, last) if first else F.lit(False))
         spans = chunks.groupBy(SERIES).agg(
             F.min("chunk_start").alias("first_date"), F.max("chunk_end").alias("last_date")
         )

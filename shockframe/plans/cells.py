@@ -42,10 +42,9 @@ def publish_panel(panel: DataFrame, database: jdbc.Database, table: str) -> None
     jdbc.replace_table(current_cells(panel).select(*CELL_KEY, VALUE), database, table)
 
 
-def read_sql_panel(spark: SparkSession, database: jdbc.Database, table: str, versioned: bool = False) -> DataFrame:
-    """A whole SQL panel without its empty rows. A ``versioned`` one also has ``cell_id``."""
-    schema = StructType.fromDDL(f"{VERSION} bigint, {CELL_DDL}" if versioned else CELL_DDL)
-    panel = jdbc.read_table(spark, database, table, schema, split_by=VERSION if versioned else DATE)
+def read_sql_panel(spark: SparkSession, database: jdbc.Database, table: str) -> DataFrame:
+    """A whole SQL panel without its empty rows."""
+    panel = jdbc.read_table(spark, database, table, StructType.fromDDL(CELL_DDL), split_by=[VERSION, DATE])
     return panel.withColumn(VALUE, finite_or_null(F.col(VALUE))).dropna("all", subset=[*CELL_KEY, VALUE])
 
 

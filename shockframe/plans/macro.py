@@ -117,20 +117,21 @@ def _spells(observations: DataFrame) -> DataFrame:
 
 
 def _figures_as_known(observations: DataFrame) -> DataFrame:
-    """Each code's level and growth, dated by the day from which they could be known."""
-    versions = usable_observations(observations).select(
-        "code",
-        F.col(DATE).alias("period"),
-        F.greatest(DATE, F.col("received_at").cast("date")).alias(DATE),
-        "obs_id",
-        VALUE,
-    )
-    releases = keep_latest(versions, ["code", "period", DATE], ["obs_id"])
-    newest_of_day = keep_latest(releases, READING_KEY, ["period"])
+    """Each code's level and growth, dated by the day from which they could be known.
+
+    ``period`` is the date that a figure is for. It counts from that date or from its receipt, whichever is later.
+    """
+    known_from = F.greatest(DATE, F.col("received_at").cast("date"))
+    versions = usable_observations(observations).withColumns({"period": F.col(DATE), DATE: known_from})
+    by_period = ["code", "period"]
+    releases = keep_latest(versions.select(*by_period, DATE, "obs_id", VALUE), [*by_period, DATE], ["obs_id"])
+
+    # On each day with a release: the newest period's value, and the period a year before it.
     newest = F.max(F.struct("period", "obs_id", VALUE)).over(date_order(["code"]))
-    latest = newest_of_day.withColumn("newest", newest).select(
-        *READING_KEY, year_before(F.col("newest.period")).alias("period"), f"newest.{VALUE}"
-    )
-    revised = F.max_by(VALUE, "obs_id").over(date_order(["code", "period"])).alias("year_ago")
-    compared = join_as_of(latest, releases.select(*READING_KEY, "period", revised), ["code", "period"])
+    release_days = keep_latest(releases, READING_KEY, ["period"]).withColumn("newest", newest)
+    latest = release_days.select(*READING_KEY, f"newest.{VALUE}", year_before(F.col("newest.period")).alias("period"))
+
+    # That earlier period's value, with the revisions that had come by the same day.
+    revised = F.max_by(VALUE, "obs_id").over(date_order(by_period)).alias("year_ago")
+    compared = join_as_of(latest, releases.select(*by_period, DATE, revised), by_period)
     return _as_measures(compared.withColumn("growth", percent_growth(F.col(VALUE), F.col("year_ago"))))

@@ -4,6 +4,7 @@ Work is done per distinct keyword and only then handed to the series that share
 busy keyword nor a popular one multiplies the articles.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,10 +31,11 @@ def dated_articles(articles: DataFrame) -> DataFrame:
     return articles.withColumn(DATE, compact_date(F.col("seendate"))).where(F.col(DATE).isNotNull())
 
 
-def seen_between(first: object, last: object) -> Column:
+def seen_between(first: datetime.date | str, last: datetime.date | str) -> Column:
     """Whether a valid ``seendate`` lies in a range of days. It compares text, so it reaches the scan."""
-    first_text, last_text = (str(day).replace("-", "") for day in (first, last))
-    return (F.col("seendate") >= first_text) & (F.col("seendate") < f"{last_text}U")
+    first_digits, last_digits = (str(day).replace("-", "") for day in (first, last))
+    # Only a 'T' may follow a day's digits, and 'U' sorts after it.
+    return (F.col("seendate") >= first_digits) & (F.col("seendate") < f"{last_digits}U")
 
 
 def series_topics(pairs: DataFrame) -> DataFrame:
@@ -48,6 +50,11 @@ def find_articles(topics: DataFrame, articles: DataFrame) -> DataFrame:
     return match_phrases(dated, topics, "article_id", "title", scope=["lang"])
 
 
+def topic_articles(topics: DataFrame, articles: DataFrame) -> DataFrame:
+    """Like ``find_articles``, but once per topic, however many series share it."""
+    return find_articles(topics.select(*TOPIC).distinct(), articles)
+
+
 def sentiment_totals(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_articles`` and their summed scores as whole ``points``, which add up exactly in any order."""
     points = F.rint(F.col("sentiment") * POINTS_PER_UNIT).cast("long")
@@ -62,8 +69,7 @@ def mean_sentiment() -> Column:
 def daily_totals(pairs: DataFrame, articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``sentiment_totals`` per series and day over all of ``articles``, without a cap."""
     topics = series_topics(pairs)
-    found = find_articles(topics.select(*TOPIC).distinct(), articles)
-    scored = score_texts(found, lexicon, ["article_id", *TOPIC, DATE], "title")
+    scored = score_texts(topic_articles(topics, articles), lexicon, ["article_id", *TOPIC, DATE], "title")
     return fan_out(sentiment_totals(scored, [*TOPIC, DATE]), topics, TOPIC).drop(*TOPIC)
 
 
@@ -113,7 +119,7 @@ def coverage(
     The cap keeps the earliest articles, so daily counts tell how many each day keeps.
     """
     topics = series_topics(pairs)
-    matched = find_articles(topics.select(*TOPIC).distinct(), articles).groupBy(*TOPIC, DATE).count()
+    matched = topic_articles(topics, articles).groupBy(*TOPIC, DATE).count()
     days = _in_series_chunks(matched, topics, extents(closes), chunk_days)
     earlier = F.sum("count").over(Window.partitionBy(SERIES, "chunk_no").orderBy(DATE)) - F.col("count")
     news = days.select(*DAY_KEY, "count", F.greatest(F.least("count", cap - earlier), F.lit(0)).alias("kept"))
@@ -131,8 +137,7 @@ def coverage(
 
 def _earliest_of_each_day(topics: DataFrame, articles: DataFrame, cap: int) -> DataFrame:
     """An article behind ``cap`` others of its day is behind them in any chunk, so no series keeps it."""
-    found = find_articles(topics.select(*TOPIC).distinct(), articles)
-    return _earliest(found, [*TOPIC, DATE], cap).drop("place")
+    return _earliest(topic_articles(topics, articles), [*TOPIC, DATE], cap).drop("place")
 
 
 def _in_series_chunks(history: DataFrame, topics: DataFrame, ranges: DataFrame, chunk_days: int) -> DataFrame:
@@ -146,6 +151,6 @@ def _cap_chunks(found: DataFrame, topics: DataFrame, ranges: DataFrame, chunk_da
 
 
 def _earliest(articles: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
-    """Spark applies this limit in each task before the shuffle, so a huge group arrives trimmed."""
+    """Spark applies a limit of up to 1,000 in each task before the shuffle, so a huge group arrives trimmed."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ARTICLE_ORDER))
     return articles.withColumn("place", place).where(F.col("place") <= cap)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shockframe.columns import DATE, DAY_KEY, PRICE_FEATURES, SERIES, TARGET
-from shockframe.functions import indicators as I
+from shockframe.functions import indicators
 from shockframe.functions.dates import epoch_seconds, instant
 from shockframe.functions.numbers import is_positive, reciprocal
 from shockframe.operators.ordered import Pieces, with_neighbours
@@ -61,46 +61,47 @@ def with_indicators(prices: DataFrame, order: WindowSpec | None = None) -> DataF
     order, close = order or date_order(), F.col("close")
     steps = prices.withColumns(
         {
-            "log_return": I.trailing_return(close, order),
-            "log_return_10": I.trailing_return(close, order, 10),
-            "gain": I.gain(close, order),
-            "loss": I.loss(close, order),
+            "log_return": indicators.trailing_return(close, order),
+            "log_return_10": indicators.trailing_return(close, order, 10),
+            "gain": indicators.gain(close, order),
+            "loss": indicators.loss(close, order),
         }
     )
     spans = steps.withColumns(
         {
-            "volatility_30": I.moving_deviation(F.col("log_return"), order, VOLATILITY_SPAN),
-            "sma_7": I.moving_average(close, order, 7),
-            "sma_21": I.moving_average(close, order, 21),
-            "band_middle": I.moving_average(close, order, BAND_SPAN),
-            "band_reach": BAND_WIDTH * I.moving_deviation(close, order, BAND_SPAN),
-            "mean_gain": I.moving_average(F.col("gain"), order, STRENGTH_SPAN),
-            "mean_loss": I.moving_average(F.col("loss"), order, STRENGTH_SPAN),
+            "volatility_30": indicators.moving_deviation(F.col("log_return"), order, VOLATILITY_SPAN),
+            "sma_7": indicators.moving_average(close, order, 7),
+            "sma_21": indicators.moving_average(close, order, 21),
+            "band_middle": indicators.moving_average(close, order, BAND_SPAN),
+            "band_reach": BAND_WIDTH * indicators.moving_deviation(close, order, BAND_SPAN),
+            "mean_gain": indicators.moving_average(F.col("gain"), order, STRENGTH_SPAN),
+            "mean_loss": indicators.moving_average(F.col("loss"), order, STRENGTH_SPAN),
         }
     )
     return spans.withColumns(
         {
             "band_upper": F.col("band_middle") + F.col("band_reach"),
             "band_lower": F.col("band_middle") - F.col("band_reach"),
-            "rsi_14": I.relative_strength(F.col("mean_gain"), F.col("mean_loss")),
+            "rsi_14": indicators.relative_strength(F.col("mean_gain"), F.col("mean_loss")),
         }
     ).drop("band_middle", "band_reach")
 
 
 def with_shock_label(
-    indicators: DataFrame, order: WindowSpec | None = None, horizon: int = HORIZON, multiplier: float = 1
+    prices: DataFrame, order: WindowSpec | None = None, horizon: int = HORIZON, multiplier: float = 1
 ) -> DataFrame:
     """Add ``forward_return``, ``threshold`` and the label: does the move ahead reach the threshold?
 
-    Where the outcome is unknown, ``target`` is 0 and ``known_target`` is null.
+    ``prices`` comes from ``with_indicators``. Where the outcome is unknown, ``target`` is 0 and
+    ``known_target`` is null.
     """
-    outlook = indicators.withColumns(
+    outlook = prices.withColumns(
         {
-            "forward_return": I.forward_return(F.col("close"), order or date_order(), horizon),
-            "threshold": I.shock_threshold(F.col("volatility_30"), horizon, multiplier),
+            "forward_return": indicators.forward_return(F.col("close"), order or date_order(), horizon),
+            "threshold": indicators.shock_threshold(F.col("volatility_30"), horizon, multiplier),
         }
     )
-    known = I.is_shock(F.col("forward_return"), F.col("threshold")).cast("int")
+    known = indicators.is_shock(F.col("forward_return"), F.col("threshold")).cast("int")
     return outlook.withColumns({TARGET: F.coalesce(known, F.lit(0)), "known_target": known})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockframe.columns import DAY_KEY, SERIES, TARGET
-from shockframe.functions import indicators as I
+from shockframe.functions import indicators
 from shockframe.operators.profile import count_classes, shock_rates
 from shockframe.operators.quantiles import estimated_quantiles
 from shockframe.operators.timeline import date_order
@@ -50,11 +50,12 @@ def shock_multiplier_sweep(
 ) -> DataFrame:
     """How rare shocks are under other definitions of the label, all counted in one pass."""
     moves = prices.with_indicators(read_closes(spark, data_dir)).withColumns(
-        {f"move_{rows}": I.forward_return(F.col("close"), date_order(), rows) for rows in horizons}
+        {f"move_{rows}": indicators.forward_return(F.col("close"), date_order(), rows) for rows in horizons}
     )
     definitions = []
     for horizon, multiplier in product(horizons, multipliers):
-        shock = I.is_shock(moves[f"move_{horizon}"], I.shock_threshold(moves.volatility_30, horizon, multiplier))
+        threshold = indicators.shock_threshold(moves.volatility_30, horizon, multiplier)
+        shock = indicators.is_shock(moves[f"move_{horizon}"], threshold)
         definitions.append(
             F.struct(
                 F.lit(horizon).alias("horizon"),

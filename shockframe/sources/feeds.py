@@ -39,7 +39,7 @@ class Feed:
         """The Parquet files that arrive in ``inbox``, as a stream."""
         return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
-    def arrived_before(self, moment: object) -> Column:
+    def arrived_before(self, moment: str) -> Column:
         """Whether a row came in before ``moment``."""
         return F.col(self.arrival) < instant(moment)
 
@@ -115,11 +115,11 @@ class Sources:
         feeds = (PAIRS, QUOTES, ARTICLES, LEXICON, OBSERVATIONS)
         return cls(*concurrently(spark, lambda feed: feed.read(spark, data_dir), feeds))
 
-    def received_before(self, moment: object) -> "Sources":
+    def received_before(self, moment: str) -> "Sources":
         """The sources as they stood at ``moment``."""
         return self._where(F.col("received_at") < instant(moment))
 
-    def received_since(self, moment: object) -> "Sources":
+    def received_since(self, moment: str) -> "Sources":
         """Only the quotes, articles and observations that came in at ``moment`` or later."""
         return self._where(F.col("received_at") >= instant(moment))
 
