@@ -4,6 +4,7 @@ import logging
 from collections import deque
 from dataclasses import dataclass
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ logger = logging.getLogger(__name__)
 CHUNK_KEY = (SERIES, "chunk_no")
 CHUNK_COLUMNS = (*CHUNK_KEY, "chunk_start", "chunk_end")
 NO_TOTALS = ("0L AS n_days", "0L AS n_articles", "double(NULL) AS sentiment")
-MONTHS_PER_WAVE = 12
+WAVES = 12
 # A failing wave is halved to find the chunks at fault. This bounds the effort when all of them are.
 MAX_SPLITS = 64
 
@@ -62,15 +63,18 @@ class NewsBackfill:
             return chunks
         return chunks.join(self.finished(), list(CHUNK_COLUMNS), "left_anti")
 
-    def run(self, months_per_wave: int = MONTHS_PER_WAVE, max_waves: int | None = None) -> None:
-        """Work through the pending chunks, oldest first. ``max_waves`` leaves the rest to a later run."""
+    def run(self, waves: int = WAVES, stop_after: int | None = None) -> None:
+        """Work through the pending chunks, oldest first, in up to ``waves`` groups of months.
+
+        ``stop_after`` that many waves leaves the rest to a later run.
+        """
         pending = materialize(self.pending())
         months = sorted(self.ledger.partitions_of(pending))
-        waves = [months[first : first + months_per_wave] for first in range(0, len(months), months_per_wave)]
-        if not waves and not self.ledger.exists():
+        if not months and not self.ledger.exists():
             self.store(pending)
-        for wave in waves[:max_waves]:
-            self._store_isolating_faults(pending.where(F.expr(self.ledger.partitioning).isin(wave)))
+        for wave in np.array_split(months, waves)[:stop_after]:
+            if wave.size:
+                self._store_isolating_faults(pending.where(F.expr(self.ledger.partitioning).isin(wave.tolist())))
 
     def store(self, chunks: DataFrame) -> None:
         """Store the days of ``chunks``, then record them. After a stop in between, both are safely redone."""

@@ -89,12 +89,12 @@ def news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_backfill_resume(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Backfill daily sentiment in two sittings, one wave and then the rest, and list the finished chunks."""
+    """Backfill daily sentiment with a stop halfway and a restart, and list the finished chunks."""
     backfill = NewsBackfill(
         *_pairs_and_ranges(spark, data_dir),
         *_articles_and_lexicon(spark, data_dir),
         destination or scratch_path(spark, "backfill"),
     )
-    backfill.run(max_waves=1)
-    backfill.run()
+    backfill.run(waves=2, stop_after=1)
+    backfill.run(waves=1)
     return backfill.finished()
