@@ -88,9 +88,14 @@ class Table:
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a task holds several small partitions or a part of a large one."""
-        return rows.withColumn(PART, F.expr(self.partitioning)).hint("rebalance", PART).drop(PART)
+    def arrange(self, rows: DataFrame, slices: int = 1) -> DataFrame:
+        """Shuffle rows so that a task holds several small partitions or a part of a large one.
+
+        Cutting each partition into ``slices`` by its first key evens out the tasks, at the price of more files.
+        """
+        places = {PART: self.partitioning, **({"_slice": by_hash(self.keys[0], slices)} if slices > 1 else {})}
+        placed = rows.withColumns({name: F.expr(place) for name, place in places.items()})
+        return placed.hint("rebalance", *places).drop(*places)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, arranged: bool = False) -> None:
         """Make ``rows`` the whole table. Rows that are already ``arranged`` aren't shuffled again."""
