@@ -14,6 +14,7 @@ from shockframe.operators.skew import fits_broadcast, join_salted
 
 PHRASE = "phrase"
 MAX_SLOT_ROWS = 2**22
+# A phrase is probed for by the first of these numbers of bytes that it has.
 PROBE_WIDTHS = (8, 4, 2, 1)
 
 
@@ -40,6 +41,7 @@ def match_phrases(
 
 
 def _candidates(texts: DataFrame, phrases: DataFrame, text: str, scope: Sequence[str]) -> DataFrame:
+    """Each text with every distinct piece of it that starts like a phrase and has that phrase's length."""
     phrase, length, width, start, content = map(F.col, (PHRASE, "_length", "_width", "_start", "_content"))
     sized = phrases.withColumn("_length", F.length(phrase)).where(length > 0)
     sized = sized.withColumn("_width", F.coalesce(*(F.when(length >= size, size) for size in PROBE_WIDTHS)))

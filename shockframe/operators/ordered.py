@@ -65,6 +65,7 @@ def running_totals(rows: DataFrame, pieces: Pieces, columns: Sequence[str]) -> D
     if not pieces.hot:
         return _with_sums(rows, Window.partitionBy(*pieces.keys).orderBy(pieces.position), columns)
     piece_key = ["_group", PIECE]
+    # Inside a struct, null keys join like any others.
     cut = pieces.assign(rows).withColumn("_group", F.struct(F.lit(0), *pieces.keys))
     piece_sums = cut.where(pieces.is_hot).groupBy(*piece_key).agg(*(F.sum(c).alias(c) for c in columns))
     carried = _with_sums(piece_sums, Window.partitionBy("_group").orderBy(PIECE), columns).selectExpr(

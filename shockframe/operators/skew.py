@@ -11,7 +11,7 @@ from shockframe.workspace import task_count
 
 BROADCAST_BYTES = 32 * 2**20
 MIN_HOT_ROWS = 20_000
-MIN_HOT_SUBSCRIBERS = 100
+MIN_HOT_SUBSCRIBERS = 25
 
 
 class HotKey(NamedTuple):

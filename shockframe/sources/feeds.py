@@ -36,8 +36,9 @@ class Feed:
         return spark.read.schema(schema).parquet(path)
 
     def stream(self, spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-        """The Parquet files that arrive in ``inbox``, as a stream."""
-        return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        """The Parquet files that arrive in ``inbox``, as a stream, however old their file times are."""
+        reader = spark.readStream.schema(self.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(inbox)
 
     def arrived_before(self, moment: str) -> Column:
         """Whether a row came in before ``moment``."""

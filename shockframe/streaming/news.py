@@ -49,6 +49,7 @@ def maintain_closes_with_sentiment(
         return keep_latest(both, DAY_KEY, prices.QUOTE_ORDER, **totals).select("*", news.mean_sentiment())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Each side passes over the other's rows, in which its own columns are null.
         incoming = union_all([prices.daily_closes(batch), news.daily_totals(pairs, batch, lexicon)])
         merge_once(days, batch_id, incoming, combine)
 
