@@ -47,6 +47,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as one side of a join without hot keys: broadcast if it measures small, else left to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", min_rows: int | None = None
 ) -> DataFrame:
