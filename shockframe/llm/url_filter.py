@@ -67,7 +67,7 @@ def _candidate_keys(label_counts: Sequence[int], path_lengths: Sequence[int]) ->
     """A row's keys, shorter hosts first. Only suffixes and prefixes of a size that some rule has are formed."""
     host, path = F.col("host"), F.col("path")
     suffixes = F.transform(
-        long_array(sorted(label_counts) or [1]), lambda n: F.call_function("substring_index", host, F.lit("."), n)
+        long_array(sorted(label_counts) or [1]), lambda n: F.call_function("substring_index", host, F.lit("."), -n)
     )
     lengths = F.filter(long_array(sorted(path_lengths) or [0]), lambda n: n <= F.length(path))
 
