@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 A text's features are the counts of its hashed n-grams, scaled to unit length. Words keep their case
-and runs of punctuation count as words, because both tell prose from junk.
+and runs of punctuation count as words, because both tell prose from junk. A word that echoes one just
+before it is read as a common placeholder, so stuttering is recognised whichever word is stuttered.
 
 Training is iterative parameter mixing. The examples are dealt into small shards by hash. In each
 epoch every shard runs follow-the-regularised-leader updates from the shared state, and Spark
@@ -25,6 +26,8 @@ from shockframe.workspace import cached
 
 THRESHOLD = 0.7
 SHARD_ROWS = 2000
+ECHO_REACH = 3
+ECHO_HASH = np.uint64(2**63 + 1)
 
 
 class SparseRows(NamedTuple):
@@ -58,7 +61,10 @@ class FtrlSettings:
 
     def featurize(self, texts: pa.Array) -> SparseRows:
         """Feature 0 is the intercept, which every text has with value 1."""
-        hashes, owners = hash_tokens(texts, WORDS_AND_MARKS)
+        words, owners = hash_tokens(texts, WORDS_AND_MARKS)
+        hashes = words.copy()
+        for back in range(1, ECHO_REACH + 1):
+            hashes[back:][(words[back:] == words[:-back]) & (owners[back:] == owners[:-back])] = ECHO_HASH
         cells, grams = [np.arange(len(texts)) << self.hash_bits], hashes
         for n in range(1, self.max_ngram + 1):
             features = (grams >> (64 - self.hash_bits)).view(np.int64).clip(min=1)
