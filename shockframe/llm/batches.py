@@ -6,7 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 SLICE_BYTES = 2**20
 
 SEPARATOR, LETTER, MARK = range(3)
@@ -25,6 +27,15 @@ class Tokens(NamedTuple):
     owners: np.ndarray
 
 
+def ask_for_small_batches(spark: SparkSession) -> None:
+    """Set the size of the session's Arrow batches, unless its user has.
+
+    Spark's default suits short rows. Whole documents would take tens of megabytes outside the heap, several times over.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive runs of rows whose sizes, but for that of a run's last row, add up to less than ``limit``."""
     runs = (np.cumsum(sizes) - sizes) // limit

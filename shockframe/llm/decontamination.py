@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shockframe.llm import corpus
-from shockframe.llm.batches import WORDS_ONLY, hash_tokens, scramble, text_slices
+from shockframe.llm.batches import WORDS_ONLY, ask_for_small_batches, hash_tokens, scramble, text_slices
 from shockframe.llm.corpus import IDENTITY, TEXT
 from shockframe.operators.skew import join_lookup
 from shockframe.workspace import materialize
@@ -114,6 +114,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, beyond: int, bitmap: Broadcast | None = None) -> DataFrame:
     """Replace ``text`` by its seeds, or by those in ``bitmap``, each with its place and the words around it."""
+    ask_for_small_batches(texts.sparkSession)
     carried = [field for field in texts.schema if field.name != TEXT]
     around = np.arange(-seeds.reach, seeds.window)
     factors = scramble(np.arange(1, seeds.window + 1, dtype=np.uint64)) | 1

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shockframe.llm.batches import ask_for_small_batches
 from shockframe.llm.corpus import TEXT
 from shockframe.llm.html_tree import CELLS, HEADINGS, KEPT_SPACE, LISTS, Block, build_tree
 
@@ -41,6 +42,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def rendered_text(contents: pa.Array) -> pa.Array:
         return pa.array([render((page.as_py() or b"").decode(errors="replace")) for page in contents], pa.string())
 
+    ask_for_small_batches(pages.sparkSession)
     return pages.withColumn(TEXT, rendered_text(F.col("html").cast("binary")))
 
 

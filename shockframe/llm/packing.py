@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockframe.llm.corpus import DOC_ID, TEXT
+from shockframe.llm.corpus import DOC_ID
 from shockframe.llm.expressions import unused_name
-from shockframe.llm.tokens import ID_BYTES, Vocabulary, id_count, token_ids
+from shockframe.llm.tokens import ID_BYTES, Vocabulary, encode_documents, id_count
 from shockframe.operators.reshape import union_all
 from shockframe.operators.skew import broadcast_if_small
 from shockframe.workspace import materialize
@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     Returns ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as 32-bit integers
     in binary. A null or empty text is just the end id. Every row is a document, also with a null or repeated id.
     """
-    encoded = docs.select(DOC_ID, token_ids(docs.sparkSession, F.col(TEXT), vocabulary, end_id).alias("ids"))
+    encoded = encode_documents(docs, vocabulary, end_id)
     starts = F.sequence(F.lit(0), id_count(encoded.ids) - 1, F.lit(capacity))
     cut = encoded.select("*", F.posexplode(starts).alias("piece", "start"))
     ids = F.substring(cut.ids, (cut.start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)

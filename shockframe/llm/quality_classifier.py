@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockframe.llm.batches import WORDS_AND_MARKS, hash_tokens, scramble, text_slices
+from shockframe.llm.batches import WORDS_AND_MARKS, ask_for_small_batches, hash_tokens, scramble, text_slices
 from shockframe.llm.corpus import DOC_ID, TEXT, whole_text
 from shockframe.ml.forest import sigmoid
 from shockframe.workspace import cached
@@ -125,6 +125,7 @@ class QualityClassifier:
         return docs.where(self._chance(docs.sparkSession) >= threshold) if self.n_examples else docs
 
     def _chance(self, spark: SparkSession) -> Column:
+        ask_for_small_batches(spark)
         settings, weights = self.settings, spark.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")

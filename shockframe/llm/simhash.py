@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shockframe.llm import corpus
+from shockframe.llm.batches import ask_for_small_batches
 from shockframe.llm.components import component_roots
 from shockframe.llm.corpus import DOC_ID, IDENTITY, TEXT, TEXT_HASH
 from shockframe.llm.pigeonhole import BITS, FINGERPRINT, plan_partitions, spanning_links
@@ -59,6 +60,7 @@ def find_near_duplicates(
     only if it has none, and ``is_first`` marks the identity that stands for the group. Repeated rows are
     returned as often as they came, and other columns are ignored.
     """
+    ask_for_small_batches(docs.sparkSession)
     rows = materialize(docs.select(*corpus.identity(), fingerprint(F.col(TEXT), shingle_words).alias(FINGERPRINT)))
     rank = F.struct(F.col(DOC_ID).isNull().alias("unnamed"), *IDENTITY)
     prints = materialize(rows.groupBy(FINGERPRINT).agg(F.min(rank).alias("first"), F.count("*").alias("n_rows")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shockframe.llm import corpus
 from shockframe.llm.corpus import DOC_ID, IDENTITY, TEXT
-from shockframe.llm.tokens import ID_DTYPE, Vocabulary, token_ids
+from shockframe.llm.tokens import ID_DTYPE, Vocabulary, batch_encoder
 from shockframe.operators.ordered import Pieces, running_totals
 from shockframe.sources import files
 
@@ -51,9 +51,10 @@ def write_token_files(
     uri = files.full_uri(spark, folder)
     narrow = max(vocabulary.highest_id(), end_id, pad_id) < 2**16
     layout = _Layout(length, np.uint16 if narrow else np.uint32, pad_id)
+    encode = batch_encoder(spark, vocabulary, end_id)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch[DOC_ID].to_pylist(), batch["ids"]))
+        rows = (row for batch in encode(batches) for row in zip(batch[DOC_ID].to_pylist(), batch["ids"]))
         filled = layout.fill((doc_id, np.frombuffer(ids.as_buffer(), ID_DTYPE)) for doc_id, ids in rows)
         first = next(filled, None)
         if first is None:
@@ -71,9 +72,8 @@ def write_token_files(
         system.move(draft, f"{path}/{entry['file']}")
         yield pa.RecordBatch.from_pylist([entry | {"part": np.int32(part)}])
 
-    ordered = docs.select(*corpus.identity(), TEXT).orderBy(*IDENTITY)
-    encoded = ordered.select(DOC_ID, token_ids(spark, F.col(TEXT), vocabulary, end_id).alias("ids"))
-    encoded.mapInArrow(write_range, MANIFEST_DDL).write.parquet(f"{folder}/{MANIFEST}")
+    ordered = docs.select(*corpus.identity(), TEXT).orderBy(*IDENTITY).select(DOC_ID, TEXT)
+    ordered.mapInArrow(write_range, MANIFEST_DDL).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,22 +4,28 @@ Ids travel through Spark as one binary value per text: little-endian unsigned 32
 """
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shockframe.llm.batches import ask_for_small_batches, text_slices
+from shockframe.llm.corpus import DOC_ID, TEXT
+
 ID_BYTES = 4
 ID_DTYPE = "<u4"
-# Together these hold a worker's memory of words to about 150 MB.
-MAX_KNOWN_WORDS = 690_000
+# Together these hold a worker's memory of words to about 60 MB.
+MAX_KNOWN_WORDS = 340_000
 MAX_KNOWN_WORD_BYTES = 32
 SPACING_PROBE = " It's\tone,  two\r\n3 \x0b\x0cwords. "
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,24 +53,29 @@ class Vocabulary:
         return max(Tokenizer.from_str(self.definition).get_vocab().values())
 
 
-def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary, end_id: int) -> Column:
-    """The ids of the whole text, without added special tokens, and then ``end_id``. Null is read as empty."""
+def batch_encoder(spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> Callable[[Batches], Batches]:
+    """A function for tasks that turns batches of ``(doc_id, text)`` into those of ``encode_documents``."""
+    ask_for_small_batches(spark)
     # A worker keeps a broadcast value between tasks, and so also the encoder that it stores there.
     shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
     word_wise, end = vocabulary.word_wise, struct.pack("<I", end_id)
 
-    def worker_encoder() -> Callable[[bytes], bytes]:
+    def encode_batches(batches: Batches) -> Batches:
         if "encode" not in shared.value:
             tokenizer = Tokenizer.from_str(shared.value["definition"])
-            shared.value["encode"] = _KnownWords(tokenizer).encode if word_wise else lambda t: _encode(tokenizer, t)
-        return shared.value["encode"]
+            shared.value["encode"] = _KnownWords(tokenizer).encode if word_wise else partial(_encode, tokenizer)
+        encode = shared.value["encode"]
+        for some in (batch[rows] for batch in batches for rows in text_slices(batch[TEXT])):
+            ids = [encode(content or b"") + end for content in some[TEXT].cast(pa.binary()).to_pylist()]
+            yield pa.record_batch({DOC_ID: some[DOC_ID], "ids": pa.array(ids, pa.binary())})
+
+    return encode_batches
 
-    @F.arrow_udf("binary")
-    def tokenize(contents: pa.Array) -> pa.Array:
-        encode = worker_encoder()
-        return pa.array([encode(content.as_py() or b"") + end for content in contents], pa.binary())
 
-    return tokenize(text.cast("binary"))
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids``: the whole text without added special tokens, then ``end_id``. Null is read as empty."""
+    texts = docs.select(F.col(DOC_ID).cast("long"), TEXT)
+    return texts.mapInArrow(batch_encoder(docs.sparkSession, vocabulary, end_id), f"{DOC_ID} bigint, ids binary")
 
 
 def id_count(ids: Column) -> Column:

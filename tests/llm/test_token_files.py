@@ -7,13 +7,12 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shockframe.llm import tokens
 from shockframe.llm.queries import read_table, token_file_index
 from shockframe.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
-from shockframe.llm.tokens import Vocabulary, token_ids
+from shockframe.llm.tokens import Vocabulary, encode_documents
 from tests.llm.support import ODD_DOCUMENTS, documents, ordered, prose
 from tests.support import sample_dir, tuples
 
@@ -41,15 +40,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, vocabulary
     parts = [*"aB's.1Σİ \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003\u0301\u200b🙂", "<|endoftext|>", "'re", "x" * 40]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(2000)]
     with patch.object(tokens, "MAX_KNOWN_WORDS", 100):
-        encoded = documents(spark, list(enumerate(texts))).select("text", token_ids(spark, F.col("text"), vocabulary, 7))
-        assert all(ids_of(ids) == [*encode(text), 7] for text, ids in encoded.collect())
+        encoded = encode_documents(documents(spark, list(enumerate(texts))), vocabulary, end_id=7)
+        assert [ids_of(ids) for _, ids in tuples(encoded)] == [[*encode(text), 7] for text in texts]
 
 
 def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
         Vocabulary.load(path, word_wise=True)
-    (ids,) = spark.range(1).select(token_ids(spark, F.lit("two  words\n"), Vocabulary.load(path), 0)).first()
+    _, ids = encode_documents(documents(spark, [(1, "two  words\n")]), Vocabulary.load(path), end_id=0).first()
     assert ids_of(ids) == [*Tokenizer.from_file(path).encode("two  words\n").ids, 0]
 
 
