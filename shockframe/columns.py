@@ -30,3 +30,11 @@ BASE_FEATURES = (*PRICE_FEATURES, "sentiment")
 MACRO_FEATURES = ("inflation_base", "inflation_quote", "interest_rate_base", "interest_rate_quote")
 MODEL_FEATURES = (*BASE_FEATURES, "cluster", *component_names(5), *MACRO_FEATURES)
 PANEL_INDICATORS = (*MODEL_FEATURES, TARGET)
+
+FEATURE_FAMILIES = {
+    "price": ("close", "log_return", "volatility_30", "log_return_10"),
+    "chart": ("sma_7", "sma_21", "band_upper", "band_lower", "rsi_14"),
+    "news": ("sentiment",),
+    "latent": ("cluster", *component_names(5)),
+    "macro": MACRO_FEATURES,
+}

@@ -74,6 +74,10 @@ class Forest:
         gains = np.bincount(self.feature.ravel(), self.gain.ravel(), n_features)
         return gains / (gains.sum() or 1.0)
 
+    def split_counts(self, n_features: int) -> np.ndarray:
+        """How many nodes split on each feature."""
+        return np.bincount(self.feature[np.isfinite(self.threshold)], minlength=n_features)
+
     def to_bytes(self) -> bytes:
         buffer = io.BytesIO()
         np.savez_compressed(buffer, **vars(self))

@@ -34,7 +34,7 @@ NEGATION, DAMPING = -0.74, -0.293
 SCORE_DECIMALS = 4
 
 # The method's idioms and special phrases, as lexicon entries. An 'amplifier' multiplies like a
-# negator, and a 'plain' phrase only hides its words.
+# negator, a 'near negator' acts only on the very next word, and a 'plain' phrase only hides its words.
 SPECIAL_PHRASES = (
     ("bad ass", "word", 1.5),
     ("cut the mustard", "word", 2.0),
@@ -46,7 +46,7 @@ SPECIAL_PHRASES = (
     ("just enough", "booster", DAMPING),
     ("kind of", "booster", DAMPING),
     ("sort of", "booster", DAMPING),
-    ("least", "negator", NEGATION),
+    ("least", "near negator", NEGATION),
     ("at least", "plain", 0.0),
     ("very least", "plain", 0.0),
     ("without doubt", "plain", 0.0),
@@ -63,14 +63,15 @@ def score_texts(rows: DataFrame, lexicon: DataFrame, keys: Sequence[str], text:
     """
     words = _explode_words(rows, keys, text, trimmed_words(F.col(text))).drop("words")
     terms = join_lookup(words.withColumn("token", F.lower("word")), lexicon, ["token"], "left")
-    return _score_terms(terms, keys, emphasized_kinds=["word"])
+    return _score_terms(terms.withColumn("span", F.lit(1)), keys, emphasized_kinds=["word"])
 
 
 def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Like ``score_texts``, with emoticons, idioms, special phrases and "n't" contractions too.
 
     A lexicon entry may have any number of words. The longest entry that starts at a word wins, and
-    takes the place of its words and of any entries that overlap it. Boosters in capitals boost more.
+    takes the place of its words and of any entries that overlap it. Its words still count towards
+    the distance between others. Boosters in capitals boost more.
     """
     special = small_table(rows.sparkSession, SPECIAL_PHRASES, "token string, kind string, weight double")
     entries = lexicon.unionByName(special.join(lexicon, "token", "left_anti"))
@@ -84,7 +85,7 @@ def score_texts_with_phrases(rows: DataFrame, lexicon: DataFrame, keys: Sequence
     contraction = ~is_entry & F.col("token").endswith("n't")
     terms = chosen.withColumns(
         {
-            "place": F.row_number().over(order) - 1,
+            "place": (F.sum(span).over(order.rowsBetween(Window.unboundedPreceding, 0)) - span).cast("int"),
             "kind": F.when(contraction, "negator").otherwise(F.col("kind")),
             "weight": F.when(contraction, NEGATION).otherwise(F.col("weight")),
         }
@@ -134,6 +135,7 @@ def _score_terms(terms: DataFrame, keys: Sequence[str], emphasized_kinds: Sequen
         *keys,
         "emphasis",
         place,
+        (place + F.col("span")).alias("next_place"),
         kind,
         F.when(shouted, away_from_zero(weight, CAPITALS_EMPHASIS)).otherwise(weight).alias("weight"),
         F.when(is_contrast, place).alias("contrast"),
@@ -142,9 +144,10 @@ def _score_terms(terms: DataFrame, keys: Sequence[str], emphasized_kinds: Sequen
     order = Window.partitionBy(*keys).orderBy(place)
     whole_text = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = {f"earlier_{back}": back for back in range(1, len(BOOSTER_DECAY) + 1)}
+    modifier = F.struct("next_place", kind, weight)
     scored = relevant.withColumns(
         {
-            **{name: F.lag(F.struct(place, kind, weight), back).over(order) for name, back in earlier.items()},
+            **{name: F.lag(modifier, back).over(order) for name, back in earlier.items()},
             "contrast": F.min("contrast").over(whole_text),
             "value": F.when(kind == "word", weight),
         }
@@ -162,10 +165,12 @@ def _score_terms(terms: DataFrame, keys: Sequence[str], emphasized_kinds: Sequen
 
 def _modified(value: Column, place: Column, earlier: Column) -> Column:
     """A word's value after an earlier term has acted on it, if that term is within reach."""
-    decay = F.get(F.lit(list(BOOSTER_DECAY)), place - earlier.place - 1)
+    words_between = place - earlier.next_place
+    decay = F.get(F.lit(list(BOOSTER_DECAY)), words_between)
+    multiplies = earlier.kind.isin("negator", "amplifier") | ((earlier.kind == "near negator") & (words_between == 0))
     return (
         F.when(decay.isNull(), value)
         .when(earlier.kind == "booster", away_from_zero(value, earlier.weight * decay))
-        .when(earlier.kind.isin("negator", "amplifier"), value * earlier.weight)
+        .when(multiplies, value * earlier.weight)
         .otherwise(value)
     )

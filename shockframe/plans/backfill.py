@@ -1,7 +1,6 @@
 """Backfilling daily news sentiment in waves of date chunks, so that a stopped run can be resumed."""
 
 import logging
-from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +20,10 @@ CHUNK_KEY = (SERIES, "chunk_no")
 CHUNK_COLUMNS = (*CHUNK_KEY, "chunk_start", "chunk_end")
 NO_TOTALS = ("0L AS n_days", "0L AS n_articles", "double(NULL) AS sentiment")
 WAVES = 12
-# A failing wave is halved to find the chunks at fault. This bounds the effort when all of them are.
-MAX_SPLITS = 64
+
+
+class BackfillError(RuntimeError):
+    """Every chunk that a run tried has failed."""
 
 
 @dataclass(frozen=True)
@@ -66,15 +67,18 @@ class NewsBackfill:
     def run(self, waves: int = WAVES, stop_after: int | None = None) -> None:
         """Work through the pending chunks, oldest first, in up to ``waves`` groups of months.
 
-        ``stop_after`` that many waves leaves the rest to a later run.
+        ``stop_after`` that many waves leaves the rest to a later run. Failing chunks are recorded and
+        stop no others, however many there are. A ``BackfillError`` follows if none at all was stored.
         """
         pending = materialize(self.pending())
         months = sorted(self.ledger.partitions_of(pending))
         if not months and not self.ledger.exists():
             self.store(pending)
-        for wave in np.array_split(months, waves)[:stop_after]:
-            if wave.size:
-                self._store_isolating_faults(pending.where(F.expr(self.ledger.partitioning).isin(wave.tolist())))
+        month = F.expr(self.ledger.partitioning)
+        due = [wave.tolist() for wave in np.array_split(months, waves)[:stop_after] if wave.size]
+        succeeded = [self._store_isolating_faults(pending.where(month.isin(wave))) for wave in due]
+        if due and not any(succeeded):
+            raise BackfillError(f"No chunk could be stored; {self.ledger.path} has the errors")
 
     def store(self, chunks: DataFrame) -> None:
         """Store the days of ``chunks``, then record them. After a stop in between, both are safely redone."""
@@ -88,19 +92,18 @@ class NewsBackfill:
             self.sentiment.upsert(days.select(*daily.columns))
             self.ledger.upsert(_summarize(chunks, days).withColumn("error", F.lit(None).cast("string")))
 
-    def _store_isolating_faults(self, wave: DataFrame) -> None:
-        attempts, splits_left = deque([wave]), MAX_SPLITS
-        while attempts:
-            chunks = attempts.popleft()
-            try:
-                self.store(chunks)
-            except (PySparkException, Py4JJavaError, OSError) as error:
-                if splits_left and (halves := _halve(chunks)):
-                    attempts.extend(halves)
-                    splits_left -= 1
-                else:
-                    logger.error("Chunks of news failed and stay pending: %s", error)
-                    self.ledger.upsert(chunks.selectExpr("*", *NO_TOTALS).withColumn("error", F.lit(str(error))))
+    def _store_isolating_faults(self, chunks: DataFrame) -> bool:
+        """Halve what fails until the faulty chunks stand alone, and tell whether any chunk was stored."""
+        try:
+            self.store(chunks)
+            return True
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            message = str(error)
+        if halves := _halve(chunks):
+            return any([self._store_isolating_faults(half) for half in halves])
+        logger.error("A chunk of news failed and stays pending: %s", message)
+        self.ledger.upsert(chunks.selectExpr("*", *NO_TOTALS).withColumn("error", F.lit(message)))
+        return False
 
 
 def _summarize(chunks: DataFrame, days: DataFrame) -> DataFrame:

@@ -66,17 +66,40 @@ def daily_macro(pairs: DataFrame, observations: DataFrame, ranges: DataFrame) ->
     """Daily inflation and interest rates of each series in ``ranges``, from its ``first_date``.
 
     A column stops on the date of its last figure. Only if all four stop before ``last_date`` are
-    those that have begun carried on to it.
+    those that have begun carried on to it. If ``ranges`` has a ``from_date``, earlier days are left
+    out, and that day also has the last figure of any column that stopped in them.
     """
-    subscribers = series_codes(pairs, FEATURE_SOURCES).join(ranges.select(SERIES, "first_date", "last_date"), SERIES)
+    from_date = F.greatest("first_date", "from_date" if "from_date" in ranges.columns else "first_date")
+    ranges = ranges.select(SERIES, "first_date", "last_date", from_date.alias("from_date"))
+    subscribers = series_codes(pairs, FEATURE_SOURCES).join(ranges, SERIES)
     spells = fan_out(_spells(observations), subscribers, FIGURE).where("held_until >= first_date")
     stops_early = F.max("held_until").over(Window.partitionBy(SERIES)) < F.col("last_date")
-    until = F.when(stops_early & F.col("is_final"), F.col("last_date")).otherwise(F.col("held_until"))
-    days = days_between(F.greatest(DATE, "first_date"), F.col("held_until"))
+    final_day = F.when(stops_early, F.col("last_date")).otherwise(F.greatest("held_until", "from_date"))
+    until = F.when(F.col("is_final"), final_day).otherwise(F.col("held_until"))
+    days = days_between(F.greatest(DATE, "from_date"), F.col("held_until"))
     cells = spells.withColumn("held_until", until).select(SERIES, F.explode(days).alias(DATE), INDICATOR, VALUE)
     return to_wide(cells, DAY_KEY, MACRO_FEATURES)
 
 
+def first_changes(pairs: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per series, ``changed_from``: the first day on which its figures differ between two sets of observations.
+
+    ``early_stops`` are the days on which a column stops before another begins. Whether the days in between
+    have rows in ``daily_macro`` depends on the end of the series, so any change can reach back that far.
+    """
+    spells = _spells(before).unionByName(_spells(after)).groupBy(*FIGURE, DATE, VALUE).agg(
+        F.count("*").alias("n_sides"), F.min("held_until").alias("shorter"), F.max("held_until").alias("longer")
+    )
+    changed = F.expr(f"CASE WHEN n_sides = 1 THEN {DATE} WHEN shorter < longer THEN shorter END")
+    figures = spells.groupBy(*FIGURE).agg(
+        F.min(changed).alias("changed_from"), F.min(DATE).alias("begins"), F.max("longer").alias("stops")
+    )
+    return fan_out(figures, series_codes(pairs, FEATURE_SOURCES), FIGURE).groupBy(SERIES).agg(
+        F.min("changed_from").alias("changed_from"),
+        F.filter(F.collect_list("stops"), lambda day: day < F.max("begins")).alias("early_stops"),
+    )
+
+
 def with_latest_macro(rows: DataFrame, pairs: DataFrame, observations: DataFrame) -> DataFrame:
     """Attach to each daily row the latest-dated figures, as they stand after all revisions."""
     return _attach(rows, pairs, _spells(observations))

@@ -17,9 +17,12 @@ from shockframe.operators.keywords import PHRASE, match_phrases, search_form
 from shockframe.operators.sentiment import SCORE_DECIMALS, score_texts
 from shockframe.operators.skew import fan_out
 from shockframe.operators.timeline import cut_into_chunks, extents
+from shockframe.workspace import task_count
 
 CHUNK_DAYS = 31
 CHUNK_CAP = 250
+# Spark applies a limit per group in each task before the shuffle only if the limit is at most this.
+MAX_EARLY_LIMIT = 1000
 
 TOPIC = (PHRASE, "lang")
 ARTICLE_ORDER = ("seendate", "article_id")
@@ -137,7 +140,11 @@ def coverage(
 
 def _earliest_of_each_day(topics: DataFrame, articles: DataFrame, cap: int) -> DataFrame:
     """An article behind ``cap`` others of its day is behind them in any chunk, so no series keeps it."""
-    return _earliest(topic_articles(topics, articles), [*TOPIC, DATE], cap).drop("place")
+    found = topic_articles(topics, articles)
+    if cap > MAX_EARLY_LIMIT:
+        salted = found.withColumn("_salt", F.pmod(F.xxhash64("article_id"), F.lit(task_count(found.sparkSession))))
+        found = _earliest(salted, [*TOPIC, DATE, "_salt"], cap).drop("_salt")
+    return _earliest(found, [*TOPIC, DATE], cap).drop("place")
 
 
 def _in_series_chunks(history: DataFrame, topics: DataFrame, ranges: DataFrame, chunk_days: int) -> DataFrame:
@@ -151,6 +158,5 @@ def _cap_chunks(found: DataFrame, topics: DataFrame, ranges: DataFrame, chunk_da
 
 
 def _earliest(articles: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
-    """Spark applies a limit of up to 1,000 in each task before the shuffle, so a huge group arrives trimmed."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ARTICLE_ORDER))
     return articles.withColumn("place", place).where(F.col("place") <= cap)

@@ -105,10 +105,33 @@ def with_shock_label(
     return outlook.withColumns({TARGET: F.coalesce(known, F.lit(0)), "known_target": known})
 
 
-def labelled_prices(closes: DataFrame) -> DataFrame:
+def labelled_prices(closes: DataFrame, horizon: int = HORIZON, multiplier: float = 1) -> DataFrame:
     """Daily closes with every indicator and label column, and ``confirmed_on``, the day of the outcome."""
-    confirmed_on = F.lead(DATE, HORIZON).over(date_order())
-    return with_shock_label(with_indicators(closes)).withColumn("confirmed_on", confirmed_on)
+    labelled = with_shock_label(with_indicators(closes), horizon=horizon, multiplier=multiplier)
+    return labelled.withColumn("confirmed_on", F.lead(DATE, horizon).over(date_order()))
+
+
+def merge_into_episodes(labelled: DataFrame) -> DataFrame:
+    """One row per run of a series' consecutive shock closes that have one direction.
+
+    ``peak_return`` is the run's largest forward return, with its sign, and ``calm_before`` counts the
+    closes since the series' previous run. All steps reuse the partitioning by series.
+    """
+    move = F.col("forward_return")
+    direction = F.when(move > 0, "up").when(move < 0, "down").otherwise("flat")
+    placed = labelled.withColumns({"place": F.row_number().over(date_order()), "direction": direction})
+    # Within a run, a close's place in its series and among the shocks of its direction rise together.
+    run = F.col("place") - F.row_number().over(date_order([SERIES, "direction"]))
+    episodes = placed.where(F.col(TARGET) == 1).withColumn("run", run).groupBy(SERIES, "direction", "run").agg(
+        F.min(DATE).alias(DATE),
+        F.max(DATE).alias("end_date"),
+        F.count("*").alias("n_closes"),
+        F.max_by(move, F.abs(move)).alias("peak_return"),
+        F.min("place").alias("place"),
+    )
+    calm_before = episodes.place - F.lag(episodes.place + episodes.n_closes).over(date_order())
+    described = ("end_date", "direction", "n_closes", "peak_return")
+    return episodes.select(SERIES, F.col(DATE).alias("start_date"), *described, calm_before.alias("calm_before"))
 
 
 def price_features(closes: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shockframe.columns import DATE, DAY_KEY, SERIES
-from shockframe.operators.skew import join_lookup
+from shockframe.operators.skew import broadcast_if_small
 from shockframe.operators.timeline import date_order, extents
 from shockframe.plans import prices
 from shockframe.plans.prices import HORIZON, VOLATILITY_SPAN
-from shockframe.sources.store import Table
-from shockframe.workspace import cached
+from shockframe.sources.store import Table, by_hash
+from shockframe.workspace import cached, materialize
 
 # The earliest label that a close can change needs a full volatility span behind it.
 CONTEXT_ROWS = HORIZON + VOLATILITY_SPAN
 # Most series have that many closes within this many days; older closes are fetched only for the rest.
 USUAL_CONTEXT_DAYS = 70
+CALENDAR_BUCKETS = 4
 
 
 def merge_quotes(closes: Table, quotes: DataFrame) -> None:
@@ -28,29 +29,43 @@ def refresh_indicators(table: Table, quotes: DataFrame, columns: Sequence[str],
     """Take ``quotes`` into a table of ``columns`` from ``prices.labelled_prices``, creating it if need be.
 
     Only the rows that the quotes can affect are computed again; those that then fail ``keep`` are
-    deleted. The closes are kept in a table of their own inside this one. Running again with the
-    same quotes, also after a stop between the two tables, gives the same result.
+    deleted. The closes, and a calendar of the months in which each series has any, are tables of their
+    own inside this one. Running again with the same quotes, also after a stop between the tables, gives
+    the same result.
     """
-    closes = Table(table.spark, f"{table.path}/closes")
+    closes = Table(table.spark, f"{table.path}/closes", deltas=table.deltas)
+    by_series = by_hash(SERIES, CALENDAR_BUCKETS)
+    calendar = Table(table.spark, f"{table.path}/calendar", [SERIES, "month"], by_series, deltas=table.deltas)
+
+    def months_of(days: DataFrame) -> DataFrame:
+        return days.select(SERIES, F.expr(closes.partitioning).alias("month")).distinct()
+
     merge_quotes(closes, quotes)
-    current = closes.read().select(*DAY_KEY, "close")
+    calendar.upsert(months_of(prices.quoted_prices(quotes) if calendar.exists() else closes.read()))
     if not table.exists():
-        table.upsert(prices.labelled_prices(current).select(*DAY_KEY, *columns), keep)
+        table.upsert(prices.labelled_prices(closes.read()).select(*DAY_KEY, *columns), keep)
         return
     with cached(extents(prices.quoted_prices(quotes)).drop("n_rows")) as arrivals:
-        table.upsert(_within_reach(_history(current, arrivals)).select(*DAY_KEY, *columns), keep)
+        table.upsert(_within_reach(_history(closes, calendar, arrivals)).select(*DAY_KEY, *columns), keep)
 
 
-def _history(closes: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _history(closes: Table, calendar: Table, arrivals: DataFrame) -> DataFrame:
     """The closes of the series in ``arrivals``, from at least ``CONTEXT_ROWS`` before their ``first_date``."""
     day, first = F.col(DATE), F.col("first_date")
     is_recent = day >= F.date_sub(first, USUAL_CONTEXT_DAYS)
-    # As a literal, the earliest of these bounds lets the scan skip the months before it.
-    earliest = F.lit(arrivals.agg(F.date_sub(F.min(first), USUAL_CONTEXT_DAYS)).first()[0])
-    recent = closes.where(day >= earliest).join(arrivals, SERIES).where(is_recent)
+    usual_start = arrivals.agg(F.date_sub(F.min(first), USUAL_CONTEXT_DAYS).alias(DATE))
+    (first_month,) = closes.partitions_of(usual_start)
+    later_months = [month for month in closes.partitions() if first_month and month >= first_month]
+    recent = closes.read(later_months).join(broadcast_if_small(arrivals), SERIES).where(is_recent)
     context = recent.groupBy(*arrivals.columns).agg(F.count_if(day < first).alias("n_before"))
-    short = context.where(context.n_before < CONTEXT_ROWS).drop("n_before")
-    return recent.unionByName(join_lookup(closes, short, [SERIES]).where(~is_recent))
+    short = materialize(context.where(context.n_before < CONTEXT_ROWS).drop("n_before"))
+
+    # A month in a series' calendar has a close, so that many months back are always enough. A new series has none.
+    dated = calendar.read().join(short, SERIES).withColumn(DATE, F.date_sub(first, USUAL_CONTEXT_DAYS))
+    months_back = F.row_number().over(Window.partitionBy(SERIES).orderBy(F.desc("month"))) - 1
+    earlier = dated.where(F.col("month") <= F.expr(closes.partitioning)).withColumn("back", months_back)
+    needed = earlier.where(earlier.back <= CONTEXT_ROWS).agg(F.collect_set("month")).first()[0]
+    return recent.unionByName(closes.read(needed).join(broadcast_if_small(short), SERIES).where(~is_recent))
 
 
 def _within_reach(history: DataFrame) -> DataFrame:

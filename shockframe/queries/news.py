@@ -9,7 +9,7 @@ from shockframe.plans import news, prices
 from shockframe.plans.backfill import NewsBackfill
 from shockframe.plans.news import CHUNK_CAP, CHUNK_DAYS
 from shockframe.queries.prices import read_closes
-from shockframe.sources.feeds import ARTICLES, LEXICON, PAIRS, QUOTES
+from shockframe.sources.feeds import ARTICLES, IDIOMS, LEXICON, OPINIONS, PAIRS, QUOTES
 from shockframe.workspace import materialize, scratch_path
 
 
@@ -36,6 +36,13 @@ def headline_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFra
     return score_texts_with_phrases(*_articles_and_lexicon(spark, data_dir), ["article_id"], "title")
 
 
+def opinion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opinion column's title scored by the full rules, with the idioms table added to the lexicon."""
+    idioms = IDIOMS.read(spark, data_dir).selectExpr("phrase AS token", "'word' AS kind", "weight")
+    lexicon = LEXICON.read(spark, data_dir).join(idioms, "token", "left_anti").unionByName(idioms)
+    return score_texts_with_phrases(OPINIONS.read(spark, data_dir), lexicon, ["article_id"], "title")
+
+
 def article_search(
     spark: SparkSession, data_dir: str, first: str = prices.START_DATE, last: str = "2021-12-31"
 ) -> DataFrame:

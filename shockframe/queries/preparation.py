@@ -5,13 +5,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockframe.columns import BASE_FEATURES, DATE, DAY_KEY, MODEL_FEATURES
+from shockframe.columns import BASE_FEATURES, DATE, DAY_KEY, MODEL_FEATURES, TARGET
 from shockframe.ml.components import Components
 from shockframe.ml.latent import LatentModel, with_cluster_distance
 from shockframe.ml.scaling import Scaler
 from shockframe.ml.training import class_balance
+from shockframe.operators.drift import distribution_shift
 from shockframe.operators.profile import count_nulls
 from shockframe.operators.quantiles import estimated_medians, exact_medians, impute
+from shockframe.operators.reshape import numeric_columns
 from shockframe.operators.splits import split_by_time
 from shockframe.plans import cells, prices
 from shockframe.plans.study import explained_variance
@@ -27,8 +29,9 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def component_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that have all ten numeric base features, without the label."""
-    return cells.complete_rows(PANEL_LOADS.read(spark, data_dir))
+    """The components' inputs: the base table's numeric columns other than keys and label, where all are known."""
+    wide = cells.wide_rows(PANEL_LOADS.read(spark, data_dir), BASE_FEATURES)
+    return wide.select(*DAY_KEY, *numeric_columns(wide, exclude=(*DAY_KEY, TARGET))).dropna()
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,11 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_time(materialize(cells.labelled_rows(PANEL_LOADS.read(spark, data_dir), features=[])))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moves from the training to the test period, with nothing imputed."""
+    return distribution_shift(split_by_time(materialize(model_inputs(spark, data_dir))), MODEL_FEATURES)
+
+
 def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes split by date, with a 'gap' for the early ones whose label looks into the test period."""
     return split_by_time(materialize(read_closes(spark, data_dir).select(*DAY_KEY)), lookahead=prices.HORIZON)

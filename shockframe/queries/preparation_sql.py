@@ -25,6 +25,22 @@ CHRONOLOGICAL_SPLIT = f"""
 SELECT series_id, obs_date, target, IF({IS_EARLY}, 'train', 'test') AS subset FROM ({MODEL_INPUTS})
 """
 
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    UNPIVOT (SELECT *, {IS_EARLY} AS trains FROM ({MODEL_INPUTS}))
+    ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE x
+), compared AS (
+    SELECT *, count(*) FILTER (trains) OVER below / nullif(count(*) FILTER (trains) OVER whole, 0)
+              - count(*) FILTER (NOT trains) OVER below / nullif(count(*) FILTER (NOT trains) OVER whole, 0) AS gap,
+           x NOT BETWEEN min(x) FILTER (trains) OVER whole AND max(x) FILTER (trains) OVER whole AS outside
+    FROM cells WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(x) FILTER (trains) AS n_train, count(x) FILTER (NOT trains) AS n_test,
+       avg(x) FILTER (trains) AS train_mean, avg(x) FILTER (NOT trains) AS test_mean, max(abs(gap)) AS ks_distance,
+       avg(CAST(outside AS INTEGER)) FILTER (NOT trains) AS outside_share
+FROM (SELECT unnest({list(MODEL_FEATURES)}) AS feature) LEFT JOIN compared USING (feature) GROUP BY feature
+"""
+
 PURGED_SPLIT = f"""
 SELECT series_id, obs_date,
        CASE WHEN NOT early THEN 'test'

@@ -40,6 +40,11 @@ def shock_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return shock_rates(_labelled(spark, data_dir), [SERIES])
 
 
+def shock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct market events: runs of shock days in one direction, which overlapping labels count many times."""
+    return prices.merge_into_episodes(_labelled(spark, data_dir))
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shock and calm days over all series, the more frequent class first."""
     return count_classes(_labelled(spark, data_dir))

@@ -12,6 +12,24 @@ SELECT series_id, obs_date, forward_return, threshold, target, known_target FROM
 """
 SHOCK_RATE = f"SELECT series_id, {RATES} FROM ({INDICATORS}) GROUP BY series_id"
 
+SHOCK_EPISODES = f"""
+WITH marked AS (
+    SELECT series_id, obs_date, forward_return, row_number() OVER (PARTITION BY series_id ORDER BY obs_date) AS place,
+           CASE WHEN target = 0 THEN 'calm' WHEN forward_return > 0 THEN 'up'
+                WHEN forward_return < 0 THEN 'down' ELSE 'flat' END AS direction
+    FROM ({INDICATORS})
+), turns AS (
+    SELECT *, direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY series_id ORDER BY place) AS turned
+    FROM marked
+), runs AS (
+    SELECT *, max(IF(turned, place, 0)) OVER (PARTITION BY series_id ORDER BY place) AS first_place FROM turns
+)
+SELECT series_id, min(obs_date) AS start_date, max(obs_date) AS end_date, direction, count(*) AS n_closes,
+       IF(direction = 'down', min(forward_return), max(forward_return)) AS peak_return,
+       first_place - lag(max(place)) OVER (PARTITION BY series_id ORDER BY first_place) - 1 AS calm_before
+FROM runs WHERE direction != 'calm' GROUP BY series_id, first_place, direction
+"""
+
 CLASS_COUNTS = f"""
 SELECT target, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share,
        CAST(row_number() OVER (ORDER BY count(*) DESC, target) AS INTEGER) AS place

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shockframe.columns import DAY_KEY
 from shockframe.ml.classifier import ShockModel
+from shockframe.ml.forest import Settings
 from shockframe.queries.models import stored_holdout
 from shockframe.sources.feeds import ARTICLES, LEXICON, OBSERVATIONS, PAIRS, PANEL_LOADS, QUOTES, SCORES
 from shockframe.streaming import macro, models, news, prices
@@ -49,10 +50,10 @@ def stream_macro_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, [OBSERVATIONS], macro.maintain_latest_figures).drop("past_year")
 
 
-def stream_shock_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shock_scoring(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit and save a classifier, then score every panel row with it as the row's cells stream in."""
     saved = scratch_path(spark, "model")
-    stored_holdout(spark, data_dir).fit().save(spark, saved)
+    stored_holdout(spark, data_dir).fit(settings).save(spark, saved)
     job = partial(models.maintain_shock_scores, model=ShockModel.load(spark, saved))
     return replay(spark, data_dir, [PANEL_LOADS], job)
 

@@ -88,6 +88,8 @@ ARTICLES = Feed(
     arrival="received_at",
 )
 LEXICON = Feed("sentiment_lexicon", "token string, kind string, weight double")
+IDIOMS = Feed("sentiment_idioms", "phrase string, weight double")
+OPINIONS = Feed("opinion_articles", "article_id bigint, title string")
 PANEL_LOADS = Feed(
     "stored_panel",
     "cell_id bigint, series_id bigint, obs_date date, indicator string, obs_value double, "

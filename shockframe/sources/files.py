@@ -51,6 +51,12 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder, which the caller must have made itself in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder with a random name in ``parent``; it alone goes when the application ends."""
     path = f"{parent.rstrip('/')}/shockframe-{uuid.uuid4().hex}"

@@ -2,27 +2,36 @@
 
 Spark's own overwrite mode deletes a folder before refilling it, so a stop in between loses the
 table. Here each write goes to a new folder, and a small commit file then tells readers which
-folder holds each partition. A merge rewrites only the partitions that it touches. A table has one
-writer at a time, and nothing is ever deleted, so readers can finish with the files that they began on.
+folder holds each partition. A merge rewrites only the partitions that it touches or, for a stream's
+many small batches, appends the changed rows as a delta that readers lay over them. A table has one
+writer at a time, and readers can finish with the files that they began on.
 """
 
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shockframe.columns import DATE, DAY_KEY
+from shockframe.operators.skew import broadcast_if_small
+from shockframe.operators.versions import keep_latest
 from shockframe.sources import files
 from shockframe.workspace import cached
 
 PART = "part"
 UNPARTITIONED = "0"
 FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
+MAX_DELTAS = 32
+KEPT_VERSIONS = 32
+
+# By table path: the folders that this process wrote, each with the version that brought it in.
+_written_here: defaultdict[str, dict[str, int]] = defaultdict(dict)
 
 
 def by_month(column: str) -> str:
@@ -37,16 +46,24 @@ def by_hash(column: str, buckets: int) -> str:
 
 @dataclass(frozen=True)
 class _Commit:
-    """A state of a table. ``folders`` are ``<write>/part=<partition>``; version 0 is a table not yet written."""
+    """A state of a table; version 0 is one not yet written. Folders and deltas are ``<write>/part=<partition>``."""
 
     version: int = 0
     file_format: str = ""
     schema: Mapping = field(default_factory=dict)
     folders: Sequence[str] = ()
     notes: Mapping = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    deltas: Sequence[str] = ()
+
+    def where(self, wanted: Callable[[int], bool]) -> "_Commit":
+        """This state with only some of its partitions."""
+        folders, deltas = ([name for name in names if wanted(_partition(name))] for names in (self.folders, self.deltas))
+        return replace(self, folders=folders, deltas=deltas)
 
-    def folders_of(self, partitions: Collection[int]) -> list[str]:
-        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
+
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 @dataclass(frozen=True)
@@ -55,7 +72,8 @@ class Table:
 
     ``keys`` identify a row and order the files. ``partitioning`` is an SQL expression that gives
     each row's partition as an integer with few distinct values. Writes may carry ``notes``, small
-    JSON values that are committed together with the rows.
+    JSON values that are committed together with the rows. With ``deltas``, merges and upserts write
+    only the rows that they change, and a partition is rewritten once it has ``MAX_DELTAS`` of them.
     """
 
     spark: SparkSession
@@ -63,6 +81,7 @@ class Table:
     keys: Sequence[str] = DAY_KEY
     partitioning: str = by_month(DATE)
     file_format: str = "parquet"
+    deltas: bool = False
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -76,13 +95,32 @@ class Table:
         current = self._current()
         if not current.version:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = current.folders if partitions is None else current.folders_of(partitions)
-        reader = self.spark.read.format(current.file_format).options(**FORMAT_OPTIONS[current.file_format])
-        return reader.schema(StructType.fromJson(current.schema)).load([f"{self.path}/{name}" for name in folders])
+        state = current.where(lambda partition: partitions is None or partition in partitions)
+        schema, keys = StructType.fromJson(state.schema), list(state.keys)
+
+        def load(folders: Sequence[str], *extra: StructField) -> DataFrame:
+            reader = self.spark.read.format(state.file_format).options(**FORMAT_OPTIONS[state.file_format])
+            return reader.schema(StructType([*schema, *extra])).load([f"{self.path}/{name}" for name in folders])
+
+        if not state.deltas:
+            return load(state.folders)
+        patched = set(map(_partition, state.deltas))
+        patches = load(state.deltas, *StructType.fromDDL("_stands boolean, _version int"))
+        latest = keep_latest(patches, keys, ["_version"]).where("_stands").select(*schema.names)
+        older = load(state.where(patched.__contains__).folders).join(patches.select(*keys), keys, "left_anti")
+        return load(state.where(lambda part: part not in patched).folders).unionByName(older).unionByName(latest)
+
+    def partitions(self) -> set[int]:
+        """The partitions that have files."""
+        current = self._current()
+        return set(map(_partition, [*current.folders, *current.deltas]))
 
     def current_folders(self) -> list[str]:
         """Where the current rows lie, for other tools. The table's other ``part=`` folders are superseded."""
-        return [f"{self.path}/{name}" for name in self._current().folders]
+        current = self._current()
+        if current.deltas:
+            raise ValueError(f"The table at {self.path} has deltas; compact it first")
+        return [f"{self.path}/{name}" for name in current.folders]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall in."""
@@ -106,30 +144,57 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and keep the other partitions."""
         current = self._current()
-        others = sorted(set(current.folders) - set(current.folders_of(partitions)))
-        kept = _Commit(current.version, folders=others, notes={**current.notes, **(notes or {})})
+        kept = replace(current.where(lambda part: part not in partitions), notes={**current.notes, **(notes or {})})
         self._add(rows if arranged else self.arrange(rows), kept)
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Mapping | None = None
     ) -> None:
-        """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``."""
+        """Store ``combine(stored, incoming)``, which must give one row per key and treat each key on its own."""
         if not self.exists():
             self.replace(combine(incoming.limit(0), incoming), notes)
             return
         with cached(incoming):
-            touched = self.partitions_of(incoming)
-            if touched or notes:
-                self.replace_partitions(touched, combine(self.read(touched), incoming), notes)
+            first = F.col(self.keys[0])
+            reach = incoming.agg(F.collect_set(F.expr(self.partitioning)), F.min(first), F.max(first))
+            touched, lowest, highest = reach.first()
+            if not touched and not notes:
+                return
+            stored = self.read(touched)
+            if not self.deltas:
+                self.replace_partitions(touched, combine(stored, incoming), notes)
+                return
+            # Files are ordered by key, so the range lets the scan skip most of them for a narrow batch.
+            nearby = stored.where(first.between(lowest, highest))
+            met = nearby.join(broadcast_if_small(incoming.select(*self.keys)), list(self.keys), "left_semi")
+            self._append(combine(met, incoming), F.lit(True), notes)
 
     def upsert(self, rows: DataFrame, keep: Column | None = None) -> None:
         """Insert or replace ``rows`` by key. Those that fail ``keep`` are deleted instead."""
+        stands = F.lit(True) if keep is None else keep
 
         def overlay(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            untouched = stored.join(incoming, list(self.keys), "left_anti")
-            return (incoming if keep is None else incoming.where(keep)).unionByName(untouched)
-
-        self.merge(rows, overlay)
+            return incoming.where(stands).unionByName(stored.join(incoming, list(self.keys), "left_anti"))
+
+        if self.deltas and self.exists():
+            self._append(rows, stands)
+        else:
+            self.merge(rows, overlay)
+
+    def compact(self, min_deltas: int = 1) -> None:
+        """Rewrite the partitions that have at least ``min_deltas``, and clear up after earlier compactions."""
+        counts = Counter(map(_partition, self._current().deltas))
+        if due := [partition for partition, count in counts.items() if count >= min_deltas]:
+            self.replace_partitions(due, self.read(due))
+            self.remove_superseded(KEPT_VERSIONS)
+
+    def remove_superseded(self, kept_versions: int) -> None:
+        """Delete the folders that this process wrote and that were superseded over ``kept_versions`` ago."""
+        oldest, own = self._commit(max(self._current().version - kept_versions, 0)), _written_here[self.path]
+        needed = {*oldest.folders, *oldest.deltas}
+        for folder in [name for name, version in own.items() if version <= oldest.version and name not in needed]:
+            files.remove_folder(self.spark, f"{self.path}/{folder}")
+            del own[folder]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:09d}.json"
@@ -143,18 +208,40 @@ class Table:
         while self._has_version(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda version: not self._has_version(version))
-        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(last)))) if last else _Commit()
+        return self._commit(last)
+
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(version)))) if version else _Commit()
 
     def _add(self, rows: DataFrame, kept: _Commit) -> None:
         """Write ``rows`` and commit them, with the folders and notes of ``kept``, as its next version."""
-        version = kept.version + 1
+        written = self._write(rows, kept.version + 1)
+        if clashes := set(map(_partition, written)).intersection(map(_partition, [*kept.folders, *kept.deltas])):
+            raise ValueError(f"Rows fall in partitions that are not being replaced: {sorted(clashes)}")
+        shape = {"file_format": self.file_format, "schema": rows.schema.jsonValue(), "keys": list(self.keys)}
+        self._publish(replace(kept, folders=[*kept.folders, *written], **shape))
+
+    def _append(self, rows: DataFrame, stands: Column, notes: Mapping | None = None) -> None:
+        """Commit ``rows`` as a delta. Those for which ``stands`` isn't true mark their keys as deleted."""
+        current = self._current()
+        marks = (stands.alias("_stands"), F.lit(current.version + 1).alias("_version"))
+        marked = rows.select(*StructType.fromJson(current.schema).names, *marks)
+        deltas = [*current.deltas, *self._write(self.arrange(marked), current.version + 1)]
+        self._publish(replace(current, deltas=deltas, keys=list(self.keys), notes={**current.notes, **(notes or {})}))
+        self.compact(MAX_DELTAS)
+
+    def _write(self, rows: DataFrame, version: int) -> list[str]:
+        """Write ``rows`` to new folders, one per partition, and return their names."""
         write = f"v{version}-{uuid.uuid4().hex[:8]}"
         ordered = rows.withColumn(PART, F.expr(self.partitioning)).sortWithinPartitions(PART, *self.keys)
         writer = ordered.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(PART).save(f"{self.path}/{write}")
-        parts = [name for name in files.list_names(self.spark, f"{self.path}/{write}") if name.startswith(f"{PART}=")]
-        if clashes := [folder for folder in kept.folders if folder.rpartition("/")[2] in parts]:
-            raise ValueError(f"Rows fall in partitions that are not being replaced: {clashes}")
-        folders = [*kept.folders, *(f"{write}/{part}" for part in parts)]
-        commit = _Commit(version, self.file_format, rows.schema.jsonValue(), folders, kept.notes)
-        files.write_new(self.spark, self._commit_path(version), json.dumps(asdict(commit)).encode())
+        names = files.list_names(self.spark, f"{self.path}/{write}")
+        folders = [f"{write}/{name}" for name in names if name.startswith(f"{PART}=")]
+        _written_here[self.path].update(dict.fromkeys(folders, version))
+        return folders
+
+    def _publish(self, state: _Commit) -> None:
+        """Commit ``state`` under the version after its own."""
+        commit = replace(state, version=state.version + 1)
+        files.write_new(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)).encode())

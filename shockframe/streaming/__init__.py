@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep result tables current.
 
 Corrections come months late and must still count, so no job sets a watermark. State that would
-therefore grow without end is kept in the result tables, where a micro-batch reads and rewrites only
-the partitions that it touches, rather than in executor memory.
+therefore grow without end is kept in the result tables rather than in executor memory. A micro-batch
+reads only the partitions that it touches and appends only the rows that it changes.
 """

@@ -21,7 +21,7 @@ def maintain_latest_figures(observations: DataFrame, destination: str) -> DataSt
     A code's latest date only moves forward. So its row carries the ``past_year`` of readings, and
     nothing older can ever be needed again.
     """
-    latest = Table(observations.sparkSession, destination, ["code"], by_hash("code", CODE_BUCKETS))
+    latest = Table(observations.sparkSession, destination, ["code"], by_hash("code", CODE_BUCKETS), deltas=True)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         versions = stored.unionByName(incoming).select("code", F.inline("past_year"))

@@ -19,8 +19,8 @@ CUT_OFF = 0.5
 
 def maintain_shock_scores(loads: DataFrame, destination: str, model: ShockModel) -> DataStreamWriter:
     """Score each series and day, and again whenever one of its cells arrives or is restated."""
-    scores = Table(loads.sparkSession, destination)
-    stored = Table(loads.sparkSession, f"{destination}/cells", CELL_KEY)
+    scores = Table(loads.sparkSession, destination, deltas=True)
+    stored = Table(loads.sparkSession, f"{destination}/cells", CELL_KEY, deltas=True)
     n_missing = F.expr(" + ".join(f"int({name} IS NULL)" for name in MODEL_FEATURES))
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -39,7 +39,7 @@ def maintain_weekly_metrics(outcomes: DataFrame, destination: str, cut_off: floa
 
     Four counters per run and week are small enough for Spark's own streaming state.
     """
-    weekly = Table(outcomes.sparkSession, destination, ["run_id", "week_start"], by_month("week_start"))
+    weekly = Table(outcomes.sparkSession, destination, ["run_id", "week_start"], by_month("week_start"), deltas=True)
     week = period_start(F.col(DATE), "week").alias("week_start")
     totals = confusion(judged_rows(outcomes), ["run_id", week], prediction(F.col("score"), cut_off))
     return each_batch(totals, weekly, lambda changed, _: weekly.upsert(changed))

@@ -21,7 +21,7 @@ def maintain_daily_sentiment(
     articles: DataFrame, destination: str, pairs: DataFrame, lexicon: DataFrame
 ) -> DataStreamWriter:
     """Keep each series' mean title sentiment per day, over all its articles."""
-    sentiment = Table(articles.sparkSession, destination)
+    sentiment = Table(articles.sparkSession, destination, deltas=True)
 
     def add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         totals = union_all([stored, incoming]).groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in TOTALS))
@@ -41,7 +41,7 @@ def maintain_closes_with_sentiment(
     A day with only news is stored with a null close, in case a quote for it still comes;
     ``traded_days`` leaves such days out.
     """
-    days = Table(quotes.sparkSession, destination)
+    days = Table(quotes.sparkSession, destination, deltas=True)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in TOTALS}

@@ -15,18 +15,18 @@ ALERT_COLUMNS = ("confirmed_on", "forward_return", "threshold")
 
 def maintain_closes(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Keep each day's last quote. One that arrives later but was quoted earlier replaces nothing."""
-    closes = Table(quotes.sparkSession, destination)
+    closes = Table(quotes.sparkSession, destination, deltas=True)
     return each_batch(quotes, closes, lambda batch, _: merge_quotes(closes, batch))
 
 
 def maintain_price_features(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Keep every close's indicators, revising the later rows that a late or corrected quote enters."""
-    features = Table(quotes.sparkSession, destination)
+    features = Table(quotes.sparkSession, destination, deltas=True)
     return each_batch(quotes, features, lambda batch, _: refresh_indicators(features, batch, PRICE_FEATURES))
 
 
 def maintain_shock_alerts(quotes: DataFrame, destination: str) -> DataStreamWriter:
     """Add an alert when a shock's outcome arrives; revise or withdraw it when a correction says so."""
-    alerts = Table(quotes.sparkSession, destination)
+    alerts = Table(quotes.sparkSession, destination, deltas=True)
     stands = is_shock(F.col("forward_return"), F.col("threshold"))
     return each_batch(quotes, alerts, lambda batch, _: refresh_indicators(alerts, batch, ALERT_COLUMNS, stands))

@@ -12,17 +12,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shockframe.operators import skew
-from shockframe.sources.feeds import ARTICLES, LEXICON, OBSERVATIONS, PAIRS, PANEL_LOADS, QUOTES, SCORES, Feed
+from shockframe.sources import feeds
+from shockframe.sources.feeds import Feed
 
-FEEDS = (PAIRS, QUOTES, OBSERVATIONS, ARTICLES, LEXICON, PANEL_LOADS, SCORES)
+FEEDS = tuple(value for value in vars(feeds).values() if isinstance(value, Feed))
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample tables at a scale such as 'sf0.01'."""
+    """The folder of the sample tables at a scale such as 'sf0.01'. Without sample tables the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -79,7 +83,7 @@ def write_feeds(folder: Path, rows: Mapping[Feed, Sequence[Sequence]]) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for feed in FEEDS:
+        for feed in (feed for feed in FEEDS if feed.name in sql):
             database.execute(f"CREATE TABLE {feed.name} AS SELECT * FROM '{data_dir}/{feed.name}.parquet'")
         return database.sql(sql).to_arrow_table()
 

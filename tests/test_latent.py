@@ -8,6 +8,7 @@ from shockframe.columns import BASE_FEATURES
 from shockframe.ml import clustering
 from shockframe.ml.latent import LatentModel
 from shockframe.ml.scaling import Scaler
+from shockframe.operators.reshape import numeric_columns
 from shockframe.queries import panels, panels_sql, preparation, preparation_sql
 from shockframe.workspace import small_table
 from tests.brute_force import assert_good_clusters, principal_scores
@@ -32,6 +33,11 @@ def clusters_of(spark, points):
     return rows.withColumn("cluster", nearest).orderBy("index").toPandas().cluster.to_numpy()
 
 
+def test_inputs_are_chosen_by_type_without_keys_or_label(spark):
+    rows = small_table(spark, [], "id bigint, day date, a float, name string, b decimal(9, 2), c int, target int")
+    assert numeric_columns(rows, exclude=["id", "target"]) == ["a", "b", "c"]
+
+
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     rows = small_table(spark, [(1, 0.1), (3, 0.1)], "a double, b double")
     assert tuples(Scaler.fit(rows, ["a", "b"]).transform(rows)) == [(-1, 0), (1, 0)]
@@ -84,12 +90,26 @@ def test_each_series_gets_its_own_fit_unless_it_is_too_short(spark, odd_dir, fea
         assert_good_clusters(scores, fitted.cluster.to_numpy())
 
 
-def test_a_coarse_grid_still_ends_in_a_good_clustering(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "MAX_GRID_CELLS", 40)
+def test_a_cloud_without_clear_clusters_ends_in_a_good_clustering(spark):
     points = np.random.default_rng(2).normal(0, [2, 1], (5000, 2))
     assert_good_clusters(points, clusters_of(spark, points))
 
 
+def test_a_start_that_trails_at_first_wins_in_the_end(spark, monkeypatch):
+    points = small_table(spark, zip([0.0, 1.0, 10.0, 11.0, 20.0, 21.0]), "a double")
+    starts = np.array([[0, 1, 15.5], [-9, 16, 17]])[:, :, None]
+    stuck, trailing = clustering.converge_starts(points, starts, max_iterations=1)
+    assert stuck.cost == 101 < trailing.cost
+    monkeypatch.setattr(clustering, "draw_starts", lambda *_: starts)
+    assert clustering.fit_centres(points, ["a"]) == [[0.5], [10.5], [20.5]]
+
+
+def test_starts_differ_from_each_other_but_not_with_the_partitioning(spark):
+    points = spark.range(500).selectExpr("sin(id) AS a", "cos(3 * id) AS b")
+    first, second = (clustering.draw_starts(points.repartition(tasks), 3, 10, seed=42) for tasks in (1, 6))
+    assert np.array_equal(first, second) and len(np.unique(first, axis=0)) == 10
+
+
 def test_a_small_distant_cluster_is_found_beside_a_mass_of_copies(spark):
     noise = np.random.default_rng(4).normal(0, 0.3, (2010, 2))
     points = np.concatenate([np.zeros((3000, 2)), noise[:2000] + [4, 0], noise[2000:] + [60, 9]])

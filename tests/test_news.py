@@ -9,10 +9,10 @@ from shockframe.operators.sentiment import score_texts, score_texts_with_phrases
 from shockframe.plans import news
 from shockframe.queries import news as queries
 from shockframe.queries import news_sql
-from shockframe.sources.feeds import LEXICON
+from shockframe.sources.feeds import IDIOMS, LEXICON, OPINIONS
 from shockframe.workspace import small_table
 from tests.odd_feeds import LEXICON_ROWS
-from tests.support import assert_same_rows, column, day, run_sql, tuples
+from tests.support import assert_same_rows, column, day, run_sql, tuples, write_feeds
 
 # Made-up titles, each with the sum that its words and punctuation should come to.
 COMMON_RULES = {
@@ -47,7 +47,15 @@ PHRASE_RULES = {
     "kind words": 2.4,
     "kind of good": 2 - 0.293,
     "the least good": 2 * -0.74,
+    "least liquid good": 2,
+    "least liquid pair good": 2,
+    "least good bad": 2 * -0.74 - 3,
     "at least good": 2,
+    "very at least good": 2 + 0.293 * 0.9,
+    "not quite at least good": 2,
+    "not kind of good": (2 - 0.293) * -0.74,
+    "kind of rather good": 2 - 0.293 * 0.95,
+    "not cut the mustard good": 2 * -0.74 + 2,
     "never so good": 2 * 1.25,
     "without doubt strong": 2.5,
     "doesn’t look good": 2 * -0.74,
@@ -72,6 +80,14 @@ def test_phrase_rules_add_to_the_word_rules(spark, either_scale):
     assert_scores(spark, score_texts_with_phrases, {**COMMON_RULES, **PHRASE_RULES})
 
 
+def test_idioms_replace_their_words_and_the_longest_wins(spark, tmp_path):
+    idioms = [("not bad", 1.0), ("not bad enough", -2.0), ("soft landing", 0.0)]
+    sums = {"Not bad!": 1.292, "very not bad enough": -2.293, "soft landing": 0, "bad": -3, None: 0}
+    folder = write_feeds(tmp_path, {LEXICON: LEXICON_ROWS, IDIOMS: idioms, OPINIONS: list(enumerate(sums))})
+    expected = [round(total / math.sqrt(total**2 + 15), 4) for total in sums.values()]
+    assert column(queries.opinion_sentiment(spark, folder), "sentiment", "article_id") == expected
+
+
 def test_phrase_rules_change_only_titles_with_phrases(spark, odd_dir):
     plain = "SELECT article_id FROM news_articles WHERE NOT regexp_matches(coalesce(title, ''), ':-|soft|doubt')"
     expected = run_sql(odd_dir, f"SELECT * FROM ({news_sql.HEADLINE_SENTIMENT}) WHERE article_id IN ({plain})")
@@ -112,3 +128,8 @@ def test_weekend_news_is_lost_and_silent_days_are_neutral(spark):
     ddl = "series_id bigint, obs_date date, sentiment double, n_articles bigint"
     joined = news.with_sentiment(closes, small_table(spark, [(1, day(4), 0.3, 2), (1, day(5), 0.9, 1)], ddl))
     assert tuples(joined) == [(1, day(4), 0.3, 2), (1, day(7), 0, 0)]
+
+
+def test_a_cap_too_large_for_early_limits_is_applied_in_salted_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(news, "MAX_EARLY_LIMIT", 10)
+    assert_same_rows(queries.cap_per_chunk(spark, odd_dir), run_sql(odd_dir, news_sql.CAP_PER_CHUNK))
