@@ -101,7 +101,7 @@ def test_a_start_that_trails_at_first_wins_in_the_end(spark, monkeypatch):
     stuck, trailing = clustering.converge_starts(points, starts, max_iterations=1)
     assert stuck.cost == 101 < trailing.cost
     monkeypatch.setattr(clustering, "draw_starts", lambda *_: starts)
-    assert clustering.fit_centres(points, ["a"]) == [[0.5], [10.5], [20.5]]
+    np.testing.assert_allclose(clustering.fit_centres(points, ["a"]), [[0.5], [10.5], [20.5]])
 
 
 def test_starts_differ_from_each_other_but_not_with_the_partitioning(spark):
