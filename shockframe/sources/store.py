@@ -58,8 +58,8 @@ class _Commit:
 
     def where(self, wanted: Callable[[int], bool]) -> "_Commit":
         """This state with only some of its partitions."""
-        folders, deltas = ([name for name in names if wanted(_partition(name))] for names in (self.folders, self.deltas))
-        return replace(self, folders=folders, deltas=deltas)
+        folders = [name for name in self.folders if wanted(_partition(name))]
+        return replace(self, folders=folders, deltas=[name for name in self.deltas if wanted(_partition(name))])
 
 
 def _partition(folder: str) -> int:

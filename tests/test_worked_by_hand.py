@@ -22,7 +22,7 @@ def quoted(rates: dict[int, float]) -> list[tuple]:
 
 
 def loads(*cells: tuple) -> list[tuple]:
-    return [(n, series, day(offset), name, float(value), at(0)) for n, (series, offset, name, value) in enumerate(cells)]
+    return [(n, series, day(offset), name, float(x), at(0)) for n, (series, offset, name, x) in enumerate(cells)]
 
 
 @pytest.fixture
