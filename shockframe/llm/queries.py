@@ -11,6 +11,7 @@ from shockframe.llm.quality_classifier import QualityClassifier
 from shockframe.llm.quality_rules import LikelihoodRatio, QualityRules
 from shockframe.llm.tokens import Vocabulary, id_count
 from shockframe.llm.url_filter import ALLOW, BLOCK
+from shockframe.sources import files
 from shockframe.workspace import scratch_path, small_table
 
 URL_RULES = (
@@ -26,6 +27,7 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 FILE_END_ID = 2
 PACKING_END_ID = 1
+MIN_TASK_BYTES, USUAL_TASK_BYTES = 2**19, 2**22
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts. One so small that Spark would leave cores idle is dealt out, since each byte is much work."""
+    size, cores = files.total_bytes(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    tasks, rows = min(size // MIN_TASK_BYTES, cores), read_table(spark, data_dir, name)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * USUAL_TASK_BYTES else rows
+
+
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The word-level BPE tokenizer in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), word_wise=True)
@@ -105,7 +114,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible text, with its paragraphs, lists and tables laid out."""
-    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    return html_text.extract_text(read_spread(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,4 +130,4 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select(DOC_ID, "text")
+    return read_spread(spark, data_dir, "documents").select(DOC_ID, "text")

@@ -24,7 +24,10 @@ RENDERINGS = {
     "text ends the head": ("<head><title>t</title>a", "a"),
     "wrong heading end": ("<h1>a</h2>b", "a\n\nb"),
     "stray end tags": ("a</div></span></td></body></html>b", "ab"),
-    "implied items": ("<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>", "- a\n- b\n  9. c\n  10. d\n      e\n- f"),
+    "implied items": (
+        "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>",
+        "- a\n- b\n  9. c\n  10. d\n      e\n- f",
+    ),
     "numbering": ("<ol reversed><li>a<li hidden>x<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl>", "a\n  b\nc"),
     "scripts": ("a<script>if (1<2) x='</p><p>'</SCRIPT ><style>p{}</style><!-- <p>x --><!--->b", "ab"),
@@ -32,14 +35,23 @@ RENDERINGS = {
     "visibility": ("<div style='visibility:hidden'>x<b style='visibility:visible'>a</b></div>", "a"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
     "details": ("<details><summary>a</summary>x<p>y</details><details open>b</details><dialog>z</dialog>", "a\nb"),
-    "attribute values": ("<a title='> hidden' href=x/ class=\"hidden\">a</a><svg><title>t</title><g hidden /></svg>b", "ab"),
+    "attribute values": (
+        "<a title='> hidden' href=x/ class=\"hidden\">a</a><svg><title>t</title><g hidden /></svg>b",
+        "ab",
+    ),
     "table": ("<table><tr><th>name<th>n<tr><td>ab<td>123<tr><td><td>4</table>", "name  n\nab    123\n      4"),
-    "implied row": ("<table><caption>c<td>a<td>b<tbody hidden><tr><td>x<tfoot><td>ccc<td>d</table>", "c\na    b\nccc  d"),
+    "implied row": (
+        "<table><caption>c<td>a<td>b<tbody hidden><tr><td>x<tfoot><td>ccc<td>d</table>",
+        "c\na    b\nccc  d",
+    ),
     "spans": (
         "<table><tr><td colspan=2>wide cell<td rowspan=2>r<td>e<tr><td>a<td>b<td>f</table>",
         "wide cell  r  e\na  b          f",
     ),
-    "tall and nested cells": ("<table><td>a<br>bb<td><table><td>c<td>d<tr><td>e</table><td>f</table>", "a   c  d  f\nbb  e"),
+    "tall and nested cells": (
+        "<table><td>a<br>bb<td><table><td>c<td>d<tr><td>e</table><td>f</table>",
+        "a   c  d  f\nbb  e",
+    ),
     "text outside cells": ("<table><tr>x<td>a</td></tr></table>", "x\na"),
     "cut off in a tag": ("a<a href='b>c", "a"),
     "cut off in a comment": ("a<!-- b", "a"),
@@ -66,9 +78,9 @@ def test_any_text_renders(page):
     assert "\0" not in render(page)
 
 
-@pytest.mark.parametrize("unit", ["<div>w ", "<b>w ", "<ul><li>w ", "<table><td>w ", "</p>w ", "<td colspan=999999999>w "])
+@pytest.mark.parametrize("unit", ["<div>", "<b>", "<ul><li>", "<table><td>", "</p>", "<td colspan=999999999>"])
 def test_very_deep_and_wide_pages_keep_their_words(unit):
-    assert render("<table>" + unit * 5000).count("w") == 5000
+    assert render("<table>" + f"{unit}w " * 5000).count("w") == 5000
 
 
 def test_one_huge_cell_does_not_inflate_the_other_rows():

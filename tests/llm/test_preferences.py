@@ -15,7 +15,8 @@ def turns(spark, rows):
 
 def test_a_hand_worked_pair(spark):
     opening = [(1, 0, "system", "Be brief."), (1, 1, "user", "2+2?")]
-    chosen, rejected = opening + [(1, 2, "assistant", "4 🙂")], opening + [(1, 2, "assistant", "5"), (1, 3, "user", "No")]
+    chosen = opening + [(1, 2, "assistant", "4 🙂")]
+    rejected = opening + [(1, 2, "assistant", "5"), (1, 3, "user", "No")]
     formatted = format_preferences(turns(spark, chosen), turns(spark, rejected))
     assert formatted.first().asDict(recursive=True) == {
         "conv_id": 1,

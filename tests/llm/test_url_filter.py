@@ -13,7 +13,7 @@ from tests.support import physical_plan, tuples
 
 
 def judge(spark, urls, rules, **options):
-    pages = small_table(spark, [(url, "old", "old", "old") for url in urls], "url string, host string, key string, rule string")
+    pages = small_table(spark, zip(urls), "url string").selectExpr("*", "'old' host", "'old' key", "'old' rule")
     return judge_urls(pages.repartition(2), small_table(spark, rules, RULES_DDL), **options)
 
 
@@ -56,13 +56,15 @@ def test_many_rules_give_the_verdicts_of_trying_each_one(spark):
     draw = random.Random(2)
 
     def address() -> tuple[str, str]:
-        return ".".join(draw.choices("abcde", k=draw.randint(2, 5))), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 4)))
+        host = ".".join(draw.choices("abcde", k=draw.randint(2, 5)))
+        return host, "/" + "".join(draw.choices("xy/", k=draw.randint(0, 4)))
 
     rules = [(draw.choice(["allow", "block"]), *address()) for _ in range(400)]
     addresses = [address() for _ in range(3000)]
     expected = []
     for host, path in addresses:
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+        fitting = [(len(h + p), len(h), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         expected.append((host, path, *max(fitting, default=(0, 0, "block", None))[2:]))
     judged = judge(spark, [f"https://{host}{path}" for host, path in addresses], rules, default="block")
     assert tuples(judged.select("host", "path", "verdict", "rule")) == ordered(expected)
