@@ -95,14 +95,15 @@ class QualityClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings()) -> "QualityClassifier":
         """Learn from the texts of ``docs`` that have a ``label`` of 0 or 1 in ``labels``, matched by ``doc_id``.
 
-        Other labels and null ids are ignored. An id that is labelled both ways takes the mean of its labels.
-        The result depends on neither the order nor the partitioning of the rows.
+        Other labels and null ids are ignored. An id is one example: it takes the mean of its labels and the
+        first of its texts in sort order. The result depends on neither the order nor the partitioning of the rows.
         """
         usable = labels.where(F.col(DOC_ID).isNotNull() & F.col("label").isin(0, 1))
         targets = usable.groupBy(DOC_ID).agg(F.avg("label").alias("label"))
         drawn = targets.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(settings.max_train_rows)
         n_shards = max(1, math.ceil(drawn.count() / SHARD_ROWS))
-        examples = docs.select(DOC_ID, whole_text().alias(TEXT)).join(F.broadcast(drawn), DOC_ID)
+        labelled = docs.select(DOC_ID, whole_text().alias(TEXT)).join(F.broadcast(drawn), DOC_ID)
+        examples = labelled.groupBy(DOC_ID, "label").agg(F.min(TEXT).alias(TEXT))
         order = F.xxhash64(DOC_ID, TEXT)
         dealt = examples.select(TEXT, "label", order.alias("order"), F.pmod(order, n_shards).cast("int").alias("shard"))
         state = np.zeros((2, settings.n_features))

@@ -62,14 +62,18 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         entry = {"part": part, "file": f"part-{part:06d}.arrows", "n_documents": 0, "n_sequences": 0, "n_tokens": 0}
         system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        draft = f"{path}/.{entry['file']}.{uuid.uuid4().hex}.draft"
+        draft, final = f"{path}/.{uuid.uuid4().hex}.draft", f"{path}/{entry['file']}"
         with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, first.schema) as stream:
             for batch in chain([first], filled):
                 stream.write_batch(batch)
                 entry["n_documents"] += len(batch["doc_ids"].flatten())
                 entry["n_sequences"] += len(batch)
                 entry["n_tokens"] += batch["attention_mask"].flatten().true_count
-        system.move(draft, f"{path}/{entry['file']}")
+        # An earlier attempt may have finished the same file, and not every file system can rename over it.
+        if system.get_file_info(final).is_file:
+            system.delete_file(draft)
+        else:
+            system.move(draft, final)
         yield pa.RecordBatch.from_pylist([entry | {"part": np.int32(part)}])
 
     ordered = docs.select(*corpus.identity(), TEXT).orderBy(*IDENTITY).select(DOC_ID, TEXT)

@@ -72,7 +72,7 @@ def test_odd_rows_and_labels(spark):
     docs = documents(spark, TEXTS + ODD_DOCUMENTS, "label", "score", "shard")
     model = QualityClassifier.fit(docs, labels(spark, LABELS + odd_labels))
     scored = model.score(docs)
-    assert model.n_examples == 65
+    assert model.n_examples == 64
     assert tuples(scored.where("score BETWEEN 0 AND 1").select("doc_id", "text")) == ordered(TEXTS + ODD_DOCUMENTS)
     blank = {row.score for row in scored.where("doc_id IN (1001, 1002, 1003)").collect()}
     assert list(blank) == pytest.approx([1 / (1 + math.exp(-model.weights[0]))])
