@@ -15,7 +15,6 @@ DOC_ID = "doc_id"
 TEXT = "text"
 TEXT_HASH = "text_hash"
 IDENTITY = (DOC_ID, TEXT_HASH)
-IDENTITY_DDL = f"{DOC_ID} bigint, {TEXT_HASH} bigint"
 
 
 def whole_text() -> Column:
