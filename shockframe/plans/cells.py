@@ -19,7 +19,7 @@ from shockframe.columns import (
     VALUE,
 )
 from shockframe.functions.numbers import binary_label, finite_or_null, is_finite
-from shockframe.operators.reshape import to_wide
+from shockframe.operators.reshape import numeric_columns, to_wide
 from shockframe.operators.versions import keep_latest
 from shockframe.sources import jdbc
 from shockframe.sources.feeds import check_schema
@@ -83,8 +83,9 @@ def labelled_rows(panel: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
 
 
 def complete_rows(panel: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:
-    """The wide rows that have all of ``features``, labelled or not."""
-    return pivot_cells(panel.where(F.col(INDICATOR).isin(*features)), features).dropna()
+    """The wide table's numeric columns other than the label, for the rows that have all of them."""
+    wide = wide_rows(panel.where(F.col(INDICATOR).isin(*features, TARGET)), features)
+    return wide.select(*DAY_KEY, *numeric_columns(wide, exclude=(*DAY_KEY, TARGET))).dropna()
 
 
 def audit_series(panel: DataFrame) -> DataFrame:
