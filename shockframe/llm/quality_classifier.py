@@ -25,7 +25,7 @@ from shockframe.ml.forest import sigmoid
 from shockframe.workspace import cached
 
 THRESHOLD = 0.7
-SHARD_ROWS = 2000
+SHARD_ROWS = 4000
 ECHO_REACH = 3
 ECHO_HASH = np.uint64(2**63 + 1)
 
