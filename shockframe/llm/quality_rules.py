@@ -18,10 +18,10 @@ from shockframe.llm.corpus import DOC_ID, TEXT, whole_text
 from shockframe.llm.expressions import counting, let, long_array
 from shockframe.operators.skew import join_lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the ASCII space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = "[#*$%&|<>]"
-# For n-grams, a run of ASCII punctuation is a token of its own.
-TOKEN = r"[^\x20\x09-\x0D\p{Punct}]+|\p{Punct}+"
+PUNCTUATION_OR_BREAK = r"(\p{Punct}+)|[\t-\r]"
 
 BUCKETS = 2**15
 PRIOR_COUNT = 1.0
@@ -126,9 +126,21 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows makes equal ones neighbours, so a long text costs n log n rather than n squared."""
+    """Sorting makes equal windows neighbours, so a long text costs n log n rather than n squared.
 
-    def window(at: Column) -> Column:
+    Hashes are sorted first, because that is cheap. Only windows that share one are then compared by their words.
+    """
+    n_words = F.size(words)
+
+    def hash_and_place(at: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) * n_words + at
+
+    def suspects(keys: Column) -> Column:
+        close = F.filter(counting(1, F.size(keys) - 1), lambda i: keys[i] - keys[i - 1] < n_words)
+        return F.array_distinct(F.flatten(F.transform(close, lambda i: F.array(keys[i - 1], keys[i]))))
+
+    def window(key: Column) -> Column:
+        at = (key % n_words).cast("int")
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     def count(ordered: Column) -> Column:
@@ -136,12 +148,16 @@ def _repeated_words(words: Column) -> Column:
         covered = F.transform(repeats, lambda i: F.array(*(ordered[j].at + k for j in (i - 1, i) for k in range(3))))
         return F.size(F.array_distinct(F.flatten(covered)))
 
-    return let(F.sort_array(F.transform(counting(0, F.size(words) - 3), window)), count)
+    suspected = let(F.sort_array(F.transform(counting(0, n_words - 3), hash_and_place)), suspects)
+    return let(F.sort_array(F.transform(suspected, window)), count)
 
 
 def _ngram_hashes(text: Column) -> Column:
+    """A run of ASCII punctuation is a token of its own."""
+
     def with_bigrams(unigrams: Column) -> Column:
-        bigrams = F.transform(counting(1, F.size(unigrams) - 1), lambda i: F.xxhash64(unigrams[i - 1], unigrams[i]))
-        return F.concat(unigrams, bigrams)
+        seconds = F.slice(unigrams, 2, F.size(unigrams))
+        return F.concat(unigrams, F.transform(seconds, lambda second, at: F.xxhash64(unigrams[at], second)))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token)), with_bigrams)
+    tokens = F.array_remove(F.split(F.regexp_replace(text, PUNCTUATION_OR_BREAK, " $1 "), " "), "")
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
