@@ -3,16 +3,20 @@
 Ids travel through Spark as one binary value per text: little-endian unsigned 32-bit integers.
 """
 
+import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from shockframe.llm.batches import ask_for_small_batches, text_slices
 from shockframe.llm.corpus import DOC_ID, TEXT
@@ -22,7 +26,13 @@ ID_DTYPE = "<u4"
 # Together these hold a worker's memory of words to about 60 MB.
 MAX_KNOWN_WORDS = 340_000
 MAX_KNOWN_WORD_BYTES = 32
-SPACING_PROBE = " It's\tone,  two\r\n3 \x0b\x0cwords. "
+# The UTF-8 of a word that has only ASCII and accented Western European letters.
+PLAIN_WORD = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter.encode()))
+# Replacements that part a full stop or a comma from the letter before it.
+DETACHED_MARKS = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+DIVIDER = " 0 "
+PROBE = f" It's.\tone,,  two.b\r\n3 \x0b\x0cWords: {PLAIN_LETTERS} {PLAIN_LETTERS[::-1]} end. "
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,8 +41,8 @@ Batches = Iterator[pa.RecordBatch]
 class Vocabulary:
     """A tokenizer's definition, which Spark sends to the executors.
 
-    ``word_wise`` promises that the tokenizer drops white space and encodes each word on its own. Workers
-    then remember the ids of words that they have met, which gives the same ids several times faster.
+    ``word_wise`` promises that the tokenizer drops white space and encodes each word, and any punctuation after
+    it, on its own. Workers then remember the ids of words that they have met, which is several times faster.
     """
 
     definition: str
@@ -44,9 +54,9 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        probe = SPACING_PROBE.encode()
-        if word_wise and _encode(tokenizer, probe) != _KnownWords(tokenizer).encode(probe):
-            raise ValueError(f"The tokenizer in {path} encodes white space, so it can't be applied word by word")
+        probe = " ".join([PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]).encode()
+        if word_wise and _encode(tokenizer, probe) != _WordEncoder(tokenizer).encode(probe):
+            raise ValueError(f"The tokenizer in {path} doesn't part words at white space and punctuation")
         return cls(tokenizer.to_str(), word_wise)
 
     def highest_id(self) -> int:
@@ -58,12 +68,14 @@ def batch_encoder(spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> C
     ask_for_small_batches(spark)
     # A worker keeps a broadcast value between tasks, and so also the encoder that it stores there.
     shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
-    word_wise, end = vocabulary.word_wise, struct.pack("<I", end_id)
+    word_wise, end = vocabulary.word_wise, _packed([end_id])
 
     def encode_batches(batches: Batches) -> Batches:
         if "encode" not in shared.value:
+            # Spark gives a task one core, so the library's own threads would only compete.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(shared.value["definition"])
-            shared.value["encode"] = _KnownWords(tokenizer).encode if word_wise else partial(_encode, tokenizer)
+            shared.value["encode"] = _WordEncoder(tokenizer).encode if word_wise else partial(_encode, tokenizer)
         encode = shared.value["encode"]
         for some in (batch[rows] for batch in batches for rows in text_slices(batch[TEXT])):
             ids = [encode(content or b"") + end for content in some[TEXT].cast(pa.binary()).to_pylist()]
@@ -84,22 +96,42 @@ def id_count(ids: Column) -> Column:
 
 
 def _encode(tokenizer: Tokenizer, content: bytes) -> bytes:
-    ids = tokenizer.encode(content.decode(errors="replace"), add_special_tokens=False).ids
+    return _packed(tokenizer.encode_batch_fast([content.decode(errors="replace")], add_special_tokens=False)[0].ids)
+
+
+def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _KnownWords(dict):
-    """The ids of the words met first, which include the frequent ones. Others are encoded each time."""
+class _WordEncoder:
+    """Remembers the ids of the words met first, which include the frequent ones. Others are encoded each time."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = _encode(self.tokenizer, word)
-        if len(self) < MAX_KNOWN_WORDS and len(word) <= MAX_KNOWN_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self.tokenizer, self.known = tokenizer, {}
+        self.spellings = {ord(letter): self._spelling(letter) for letter in PLAIN_LETTERS}
+        self.bare_model = Tokenizer(tokenizer.model)
+        self.bare_model.pre_tokenizer = CharDelimiterSplit(" ")
+        self.divider = _encode(self.bare_model, DIVIDER.encode())
 
     def encode(self, content: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, content.split()))
+        for detached, mark in DETACHED_MARKS.items():
+            content = mark.sub(detached, content)
+        words = content.split()
+        new = self._encode_new(set(filterfalse(self.known.__contains__, words)))
+        if len(self.known) + len(new) <= MAX_KNOWN_WORDS:
+            self.known.update((word, ids) for word, ids in new.items() if len(word) <= MAX_KNOWN_WORD_BYTES)
+        return b"".join(map(self.known.get, words, map(new.get, words)))
+
+    def _encode_new(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Normalising and splitting cost far more than the model, so plain words go straight to it, all at once."""
+        plain = list(filter(PLAIN_WORD.fullmatch, words))
+        spelt = DIVIDER.encode().join(plain).decode(errors="replace").translate(self.spellings)
+        parts = _encode(self.bare_model, spelt.encode()).split(self.divider)
+        new = dict(zip(plain, parts)) if len(parts) == len(plain) else {}
+        return new | {word: _encode(self.tokenizer, word) for word in words.difference(new)}
+
+    def _spelling(self, letter: str) -> str:
+        """What the model is given for a letter."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal

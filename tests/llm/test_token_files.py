@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from shockframe.llm import __main__ as command_line
 from shockframe.llm import tokens
-from shockframe.llm.queries import read_table, token_file_index
+from shockframe.llm.queries import read_table
 from shockframe.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
 from shockframe.llm.tokens import Vocabulary, encode_documents
 from tests.llm.support import ODD_DOCUMENTS, documents, ordered, prose
@@ -39,6 +40,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, vocabulary
     draw = random.Random(8)
     parts = [*"aB's.1Σİ \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003\u0301\u200b🙂", "<|endoftext|>", "'re", "x" * 40]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(2000)]
+    texts += ["".join(draw.choices(tokens.PLAIN_LETTERS + "×÷0" + " .,'! " * 8, k=60)) for _ in range(2000)]
     with patch.object(tokens, "MAX_KNOWN_WORDS", 100):
         encoded = encode_documents(documents(spark, list(enumerate(texts))), vocabulary, end_id=7)
         assert [ids_of(ids) for _, ids in tuples(encoded)] == [[*encode(text), 7] for text in texts]
@@ -84,9 +86,11 @@ def test_large_ids_an_empty_table_and_an_existing_folder(spark, vocabulary, fold
         write_token_files(documents(spark, []), folder, vocabulary, end_id=2)
 
 
-def test_the_sample_index_equals_encoding_each_text(spark, encode):
+def test_the_sample_index_equals_encoding_each_text(spark, encode, tmp_path):
     docs = read_table(spark, sample_dir("sf0.001"), "documents").orderBy("doc_id").collect()
     encoded = [np.array([*encode(row.text), 2], "<u4") for row in docs]
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(row.doc_id, start, len(ids), zlib.crc32(ids)) for row, start, ids in zip(docs, starts, encoded)]
-    assert tuples(token_file_index(spark, sample_dir("sf0.001"))) == expected
+    with patch.object(command_line, "build_session", lambda: spark):
+        command_line.main(["tokenize", "--data", sample_dir("sf0.001"), "--out", str(tmp_path)])
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == expected and any(tmp_path.glob("tokens/*.arrows"))
