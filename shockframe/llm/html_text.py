@@ -6,8 +6,10 @@ and nothing visible is left out as boilerplate.
 """
 
 import re
+import unicodedata
 from collections import defaultdict
 from itertools import zip_longest
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,11 @@ MAX_TABLE_WIDTH = 300
 MARGIN = None
 SPACES = re.compile("  +")
 NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+# Roman numerals by falling value, and the highest number that they can write.
+ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+MAX_ROMAN = 3999
+# The Unicode categories of combining marks and format characters, which take no room.
+WITHOUT_WIDTH = {"Mn", "Me", "Cf"}
 
 Lines = list[str | None]
 
@@ -66,7 +73,7 @@ def _content(block: Block) -> Lines:
         inner = [] if not child.children else _table(child) if child.tag == "table" else _content(child)
         if child.tag == "li":
             number = _number(child, "value", number)
-            inner = _hanging(f"{number}. " if block.tag == "ol" else "- ", inner)
+            inner = _hanging(_marker(block, child, number), inner)
             number += step
         elif child.tag in INDENTED or child.tag in LISTS and block.tag in LISTS:
             inner = _hanging(INDENT, inner)
@@ -91,6 +98,29 @@ def _hanging(marker: str, lines: Lines) -> Lines:
     return [(" " * len(marker) if place else marker) + line for place, line in enumerate(_settled(lines))]
 
 
+def _marker(parent: Block, item: Block, number: int) -> str:
+    """A dash, or in an ordered list the number in the digits, letters or Roman numerals that ``type`` asks for."""
+    if parent.tag != "ol":
+        return "- "
+    style, numeral, rest = item.attributes.get("type", parent.attributes.get("type", "1")), "", number
+    if style in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, len(ascii_lowercase))
+            numeral = ascii_lowercase[letter] + numeral
+    elif style in ("i", "I") and 0 < number <= MAX_ROMAN:
+        for letters, value in ROMAN.items():
+            numeral, rest = numeral + letters * (rest // value), rest % value
+    return f"{(numeral.upper() if style.isupper() else numeral) or number}. "
+
+
+def _width(text: str) -> int:
+    """The columns that a text takes in a fixed-width font, where East Asian characters and emoji take two."""
+    if text.isascii():
+        return len(text)
+    spacing = (character for character in text if unicodedata.category(character) not in WITHOUT_WIDTH)
+    return sum(2 if unicodedata.east_asian_width(character) in ("W", "F") else 1 for character in spacing)
+
+
 def _number(block: Block, attribute: str, default: int) -> int:
     found = NUMBER.match(block.attributes.get(attribute, ""))
     return int(found[1]) if found else default
@@ -130,10 +160,12 @@ def _table(table: Block) -> Lines:
     lines = _content(Block("div", {}, outside))
     for row in rows:
         for texts in zip_longest(*(texts for _, _, texts in row), fillvalue=""):
-            line = ""
+            line, width = "", 0
             for (column, _, _), text in zip(row, texts):
                 if text:
-                    line += " " * max(margins[column] - len(line), len(GUTTER) if line else 0) + text
+                    padding = max(margins[column] - width, len(GUTTER) if line else 0)
+                    line += " " * padding + text
+                    width += padding + _width(text)
             lines.append(line)
     return lines
 
@@ -142,7 +174,7 @@ def _column_margins(cells: list[tuple[int, int, list[str]]]) -> dict[int, int]:
     """Where each column begins: just clear of every cell that ends before it."""
     ending = defaultdict(list)
     for first, end, texts in cells:
-        if width := max(map(len, texts), default=0):
+        if width := max(map(_width, texts), default=0):
             ending[end].append((first, min(width, MAX_COLUMN_WIDTH) + len(GUTTER)))
     margins, margin = {}, 0
     for column in sorted({first for first, _, _ in cells} | set(ending)):

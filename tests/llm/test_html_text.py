@@ -29,6 +29,8 @@ RENDERINGS = {
         "- a\n- b\n  9. c\n  10. d\n      e\n- f",
     ),
     "numbering": ("<ol reversed><li>a<li hidden>x<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
+    "letters": ("<ol type=a start=26><li>a<li>b<li type=A>c<li value=0>d</ol>", "z. a\naa. b\nAB. c\n0. d"),
+    "Roman numerals": ("<ol type=I start=4><li>a<li value=1994>b<li value=4000>c</ol>", "IV. a\nMCMXCIV. b\n4000. c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl>", "a\n  b\nc"),
     "scripts": ("a<script>if (1<2) x='</p><p>'</SCRIPT ><style>p{}</style><!-- <p>x --><!--->b", "ab"),
     "hidden": ("a<p hidden>x<p style='color:red; DISPLAY : none'>y</p><template><p>z</template>b", "ab"),
@@ -40,6 +42,10 @@ RENDERINGS = {
         "ab",
     ),
     "table": ("<table><tr><th>name<th>n<tr><td>ab<td>123<tr><td><td>4</table>", "name  n\nab    123\n      4"),
+    "wide and combining characters": (
+        "<table><tr><td>日本<td>a<tr><td>e\u0301<td>b<tr><td>🙂x<td>c</table>",
+        "日本  a\ne\u0301     b\n🙂x   c",
+    ),
     "implied row": (
         "<table><caption>c<td>a<td>b<tbody hidden><tr><td>x<tfoot><td>ccc<td>d</table>",
         "c\na    b\nccc  d",
