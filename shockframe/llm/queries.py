@@ -109,7 +109,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return sharding.assign_shards(records, shards).withColumn("grown_shard", sharding.shard_of(DOC_ID, shards + 1))
+    sharded = sharding.assign_shards(records, shards, order_by=[DOC_ID])
+    return sharded.withColumn("grown_shard", sharding.shard_of(DOC_ID, shards + 1))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

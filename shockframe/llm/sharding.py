@@ -5,6 +5,7 @@ from n shards to n + 1 moves one row in n + 1, all of them into the new shard. S
 Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm" (2014).
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ LOW_32 = 2**32 - 1
 # A key makes ln(shards) jumps on average. Even with 2^31 shards, the chance of more than this is below 2^-100.
 MAX_JUMPS = 100
 CELLS_PER_TASK = 8
+UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -52,15 +54,18 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = DOC_ID, order_by: Sequence[str] = (DOC_ID,)) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = DOC_ID, order_by: Sequence[str] = ()) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard from 0, replacing columns of those names.
 
-    Slots follow a hash of ``order_by``, which also shuffles each shard. Rows that are equal in those
-    columns get consecutive slots in any order. No shard or key goes to a single task: a shard is cut
-    into ranges of that hash, which are numbered separately and shifted by the sizes of earlier ranges.
+    Slots follow a hash of ``order_by``, by default of all columns that Spark can hash, which also shuffles
+    each shard. A shard is cut into ranges of that hash, which are numbered separately and shifted by the
+    sizes of earlier ranges, so even the rows of one frequent key spread over many tasks. Only rows that are
+    equal in all those columns share a task; they get consecutive slots in any order.
     """
     cell, before = unused_name(rows, "cell"), unused_name(rows, "before")
-    order = F.xxhash64(F.lit("slot"), *order_by)
+    types = {"`" + name.replace("`", "``") + "`": kind for name, kind in rows.drop("shard", "slot").dtypes}
+    hashable = [name for name, kind in types.items() if not UNHASHABLE.search(kind)]
+    order = F.xxhash64(F.lit("slot"), *(order_by or hashable))
     cell_bits = (CELLS_PER_TASK * task_count(rows.sparkSession) // shards + 1).bit_length()
     placed = rows.withColumns({"shard": shard_of(key, shards), cell: F.shiftright(order, 64 - cell_bits)})
 
@@ -69,8 +74,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = DOC_ID, order_by: Seq
     shifts = materialize(sizes.select("shard", cell, (so_far - F.col("count")).alias(before)))
     numbered = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", cell).orderBy(order)) - 1)
     shifted = numbered.join(broadcast_if_small(shifts), ["shard", cell])
-    carried = [F.col(f"`{name}`") for name in rows.drop("shard", "slot").columns]
-    return shifted.select(*carried, "shard", (F.col(before) + F.col("slot")).alias("slot"))
+    return shifted.select(*types, "shard", (F.col(before) + F.col("slot")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
