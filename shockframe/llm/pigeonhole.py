@@ -4,7 +4,10 @@ Cut the bits into m partitions and give them thresholds that add up to ``distanc
 leaves a partition out. Two fingerprints within the distance are then within the threshold on some
 partition, so probing each partition that far finds every link. Any such thresholds are exact; dynamic
 programming picks those with the least estimated work. Correlated bits are put together, so that a
-skewed partition can be given a low threshold. See Qin et al., "GPH: Similarity Search in Hamming Space" (2018).
+skewed partition can be given a low threshold. The same estimates choose m: many narrow partitions need
+few probes, and a few wide ones keep buckets small among billions of fingerprints. The links are the same.
+
+See Qin et al., "GPH: Similarity Search in Hamming Space" (2018).
 """
 
 import math
@@ -26,10 +29,10 @@ from shockframe.workspace import materialize
 
 FINGERPRINT = "fingerprint"
 BITS = 64
-PARTITIONS = 3
+PARTITION_COUNTS = (2, 3, 4, 5)
 HISTOGRAM_BITS = 11
-# Shuffling one probe costs about as much as verifying this many candidates.
-PROBE_COST = 50
+# Shuffling one fingerprint or probe costs about as much as verifying this many candidates.
+SHUFFLE_COST = 50
 BLOCK_SIZE = 512
 PAIRS_AT_ONCE = 2**19
 LINKS_AT_ONCE = 2**19
@@ -46,16 +49,40 @@ class Partition(NamedTuple):
         return [_mask(bits) for count in range(self.threshold + 1) for bits in combinations(self.bits, count)]
 
 
-def plan_partitions(prints: DataFrame, max_distance: int, count: int = PARTITIONS) -> list[Partition]:
-    """Choose partitions and thresholds from statistics of all the distinct fingerprints in ``prints``."""
-    groups = group_correlated_bits(_bit_correlations(prints), count)
+class BitGroup(NamedTuple):
+    """Some bit positions, and the estimated share of all pairs of fingerprints at each distance on them."""
+
+    bits: Sequence[int]
+    shares: np.ndarray
+
+    def costs(self, n_prints: int, max_distance: int) -> list[float]:
+        """The estimated work of probing these bits, for each threshold from -1 to ``max_distance``."""
+        flips = np.array([math.comb(len(self.bits), distance) for distance in range(len(self.shares))], float)
+        candidates, probes = self.shares * float(n_prints) ** 2, min(n_prints, 2 ** len(self.bits)) * flips
+        within = np.cumsum(candidates + SHUFFLE_COST * probes) + SHUFFLE_COST * n_prints
+        return [0.0, *within.take(np.arange(max_distance + 1), mode="clip")]
+
+
+def plan_partitions(prints: DataFrame, max_distance: int, counts: Sequence[int] = PARTITION_COUNTS) -> list[Partition]:
+    """Choose among ``counts`` of partitions, and their thresholds, from statistics of all the distinct ``prints``."""
     n_prints = prints.count()
-    costs = []
-    for bits, shares in zip(groups, _distance_shares(prints, groups)):
-        probes = min(n_prints, 2 ** len(bits)) * np.array([math.comb(len(bits), d) for d in range(len(shares))], float)
-        within = np.cumsum(shares * float(n_prints) ** 2 + PROBE_COST * probes)
-        costs.append([0.0, *within.take(np.arange(max_distance + 1), mode="clip")])
-    return list(map(Partition, groups, allocate_thresholds(costs, max_distance)))
+    correlations = _bit_correlations(prints, n_prints)
+    layouts = [group_correlated_bits(correlations, count) for count in counts]
+    shares = iter(_distance_shares(prints, [bits for layout in layouts for bits in layout]))
+    measured = [[BitGroup(bits, next(shares)) for bits in layout] for layout in layouts]
+    return cheapest_partitions(measured, n_prints, max_distance)
+
+
+def cheapest_partitions(layouts: Sequence[Sequence[BitGroup]], n_prints: int, max_distance: int) -> list[Partition]:
+    """Of several ways to cut the bits, that whose best thresholds cost least."""
+
+    def priced(layout: Sequence[BitGroup]) -> tuple[float, list[Partition]]:
+        costs = [group.costs(n_prints, max_distance) for group in layout]
+        thresholds = allocate_thresholds(costs, max_distance)
+        total = sum(own[threshold + 1] for own, threshold in zip(costs, thresholds))
+        return total, [Partition(group.bits, threshold) for group, threshold in zip(layout, thresholds)]
+
+    return min(map(priced, layouts))[1]
 
 
 def group_correlated_bits(correlations: np.ndarray, count: int) -> list[list[int]]:
@@ -152,7 +179,7 @@ def _mask(bits: Sequence[int]) -> int:
     return sum(-(1 << int(bit)) if bit == BITS - 1 else 1 << int(bit) for bit in bits)
 
 
-def _bit_correlations(prints: DataFrame) -> np.ndarray:
+def _bit_correlations(prints: DataFrame, n_prints: int) -> np.ndarray:
     """The correlation of every two bits over all fingerprints; 0 where a bit never varies."""
 
     def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +193,7 @@ def _bit_correlations(prints: DataFrame) -> np.ndarray:
     shares = np.zeros((BITS, BITS))
     for cell, count in counts.groupBy("cell").sum("count").collect():
         shares.flat[cell] = count
-    shares /= max(prints.count(), 1)
+    shares /= max(n_prints, 1)
     covariances = shares - np.outer(shares.diagonal(), shares.diagonal())
     scales = np.sqrt(np.outer(covariances.diagonal(), covariances.diagonal()))
     return np.divide(covariances, scales, out=np.zeros_like(shares), where=scales > 0)
@@ -178,7 +205,7 @@ def _distance_shares(prints: DataFrame, groups: Sequence[Sequence[int]]) -> list
     A group is cut into chunks with small exact histograms, which are then taken to be independent.
     """
     chunks = [np.array_split(bits, math.ceil(len(bits) / HISTOGRAM_BITS)) for bits in groups]
-    masks = long_array(_mask(chunk) for group in chunks for chunk in group)
+    masks = long_array({_mask(chunk) for group in chunks for chunk in group})
     masked = prints.select(FINGERPRINT, F.explode(masks).alias("mask"))
     histogram = masked.groupBy("mask", F.expr(f"{FINGERPRINT} & mask")).count().toArrow()
     of_mask, values, counts = (column.to_numpy() for column in histogram.columns)

@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ import xxhash
 
 from shockframe.llm import pigeonhole
 from shockframe.llm.components import LINKS_DDL, component_roots
-from shockframe.llm.pigeonhole import Partition, allocate_thresholds, plan_partitions, spanning_links
+from shockframe.llm.pigeonhole import BitGroup, Partition, allocate_thresholds, plan_partitions, spanning_links
 from shockframe.llm.queries import near_duplicate_groups, read_table
 from shockframe.llm.simhash import drop_near_duplicates, find_near_duplicates
 from shockframe.workspace import small_table
@@ -48,11 +49,19 @@ def wandering_prints(max_distance: int) -> np.ndarray:
     return np.sort(np.array(list(values), np.uint64).view(np.int64))
 
 
-@pytest.mark.parametrize(("max_distance", "thresholds"), [(4, None), (4, (3, -1, 0)), (1, None), (7, None)])
-def test_links_connect_what_all_pairs_do(spark, max_distance, thresholds):
+@pytest.mark.parametrize(
+    ("max_distance", "counts", "thresholds"),
+    [
+        *((4, [count], None) for count in pigeonhole.PARTITION_COUNTS),
+        (4, [3], (3, -1, 0)),
+        (1, pigeonhole.PARTITION_COUNTS, None),
+        (7, pigeonhole.PARTITION_COUNTS, None),
+    ],
+)
+def test_links_connect_what_all_pairs_do(spark, max_distance, counts, thresholds):
     values = wandering_prints(max_distance)
     prints = fingerprints(spark, values)
-    partitions = plan_partitions(prints, max_distance)
+    partitions = plan_partitions(prints, max_distance, counts)
     assert sorted(bit for partition in partitions for bit in partition.bits) == list(range(64))
     assert sum(partition.threshold + 1 for partition in partitions) == max_distance + 1
     if thresholds:
@@ -73,7 +82,7 @@ def test_correlated_bits_share_a_partition_that_is_not_probed(spark):
     tied = sum(1 << bit for bit in range(0, 64, 3))
     draw = random.Random(4)
     values = [draw.getrandbits(64) & ~tied | tied * draw.getrandbits(1) for _ in range(60_000)]
-    partitions = plan_partitions(fingerprints(spark, np.array(values, np.uint64).view(np.int64)), 4)
+    partitions = plan_partitions(fingerprints(spark, np.array(values, np.uint64).view(np.int64)), 4, counts=[3])
     assert sorted(partitions[0].bits) == list(range(0, 64, 3))
     assert sorted(partition.threshold for partition in partitions) == [-1, 1, 2] and partitions[0].threshold == -1
 
@@ -86,6 +95,16 @@ def test_thresholds_are_the_cheapest_exact_ones():
         assert allocate_thresholds(costs, 5) == list(cheapest)
 
 
+@pytest.mark.parametrize(("n_prints", "thresholds"), [(10**5, [0, 0, 0, 0, 0]), (10**8, [0, 1, 1]), (10**10, [1, 2])])
+def test_partitions_widen_as_the_corpus_grows(n_prints, thresholds):
+    def uniform(bits: list[int]) -> BitGroup:
+        return BitGroup(bits, np.array([math.comb(len(bits), d) / 2 ** len(bits) for d in range(len(bits) + 1)]))
+
+    cuts = [pigeonhole.group_correlated_bits(np.eye(64), count) for count in pigeonhole.PARTITION_COUNTS]
+    chosen = pigeonhole.cheapest_partitions([list(map(uniform, cut)) for cut in cuts], n_prints, 4)
+    assert sorted(partition.threshold for partition in chosen) == thresholds
+
+
 def test_components_of_a_long_path_and_a_hub(spark, either_scale):
     path = random.Random(5).sample(range(-60, 60), 120)
     links = [(max(pair), min(pair)) for pair in itertools.pairwise(path)] + [(900, n) for n in range(100, 200)]
