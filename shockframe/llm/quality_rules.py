@@ -10,6 +10,7 @@ bucket counts are shuffled.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,11 @@ from shockframe.operators.skew import join_lookup
 # In Spark's patterns, white space is the ASCII space and the characters from tab to carriage return.
 WORD = r"\S+"
 SYMBOL = "[#*$%&|<>]"
-PUNCTUATION_OR_BREAK = r"(\p{Punct}+)|[\t-\r]"
+BREAKS = "\t\n\x0b\x0c\r"
+# Spelling out the first mark lets the matcher pass over other characters quickly.
+PUNCTUATION = r"\p{Punct}\p{Punct}*+"
+# A window's key has its hash in the high bits and its place in these.
+PLACE_MASK = 2**31 - 1
 
 BUCKETS = 2**15
 PRIOR_COUNT = 1.0
@@ -44,7 +49,9 @@ class LikelihoodRatio:
         """
         trusted = trusted_ids.select(DOC_ID).dropna().distinct().withColumn("trusted", F.lit(True))
         marked = join_lookup(docs.select(DOC_ID, TEXT), trusted, [DOC_ID], "left")
-        grams = marked.select("trusted", F.explode(_ngram_hashes(whole_text())).alias("gram"))
+        # Hashing in a step of its own lets Spark compile the explode and the count into one loop.
+        hashed = marked.select("trusted", _ngram_hashes(_on_one_line(whole_text())).alias("grams"))
+        grams = hashed.select("trusted", F.explode_outer("grams").alias("gram")).where("gram IS NOT NULL")
         counts = grams.groupBy(F.pmod("gram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
         share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
         log_ratios = [0] * buckets
@@ -61,7 +68,7 @@ class LikelihoodRatio:
         def mean(grams: Column) -> Column:
             return F.aggregate(grams, F.lit(0).cast("long"), add) * UNIT / F.greatest(F.size(grams), F.lit(1))
 
-        return let(_ngram_hashes(text), mean)
+        return let(_ngram_hashes(_on_one_line(text)), mean)
 
 
 @dataclass(frozen=True)
@@ -122,7 +129,7 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    return let(_between_spaces(_on_one_line(text)), counts)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -130,17 +137,22 @@ def _repeated_words(words: Column) -> Column:
 
     Hashes are sorted first, because that is cheap. Only windows that share one are then compared by their words.
     """
-    n_words = F.size(words)
 
-    def hash_and_place(at: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) * n_words + at
+    def window_keys(hashes: Column) -> Column:
+        def key(third: Column, at: Column) -> Column:
+            return F.xxhash64(hashes[at], hashes[at + 1], third).bitwiseAND(~PLACE_MASK).bitwiseOR(at)
+
+        return F.sort_array(F.transform(F.slice(hashes, 3, F.size(hashes)), key))
 
     def suspects(keys: Column) -> Column:
-        close = F.filter(counting(1, F.size(keys) - 1), lambda i: keys[i] - keys[i - 1] < n_words)
-        return F.array_distinct(F.flatten(F.transform(close, lambda i: F.array(keys[i - 1], keys[i]))))
+        def like_the_last(key: Column, last: Column) -> Column:
+            return F.when(F.shiftright(key.bitwiseXOR(last), 31) == 0, F.array(last, key))
+
+        close = F.transform(F.slice(keys, 2, F.size(keys)), lambda key, at: like_the_last(key, keys[at]))
+        return F.array_distinct(F.flatten(F.array_compact(close)))
 
     def window(key: Column) -> Column:
-        at = (key % n_words).cast("int")
+        at = key.bitwiseAND(PLACE_MASK).cast("int")
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     def count(ordered: Column) -> Column:
@@ -148,16 +160,25 @@ def _repeated_words(words: Column) -> Column:
         covered = F.transform(repeats, lambda i: F.array(*(ordered[j].at + k for j in (i - 1, i) for k in range(3))))
         return F.size(F.array_distinct(F.flatten(covered)))
 
-    suspected = let(F.sort_array(F.transform(counting(0, n_words - 3), hash_and_place)), suspects)
-    return let(F.sort_array(F.transform(suspected, window)), count)
+    checksums = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    return let(F.sort_array(F.transform(let(let(checksums, window_keys), suspects), window)), count)
+
+
+def _on_one_line(text: Column) -> Column:
+    """The text with spaces for all other white space. Plain replacements work on bytes, unlike a pattern."""
+    return reduce(lambda so_far, mark: F.replace(so_far, F.lit(mark), F.lit(" ")), BREAKS, text)
+
+
+def _between_spaces(line: Column) -> Column:
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _ngram_hashes(text: Column) -> Column:
+def _ngram_hashes(line: Column) -> Column:
     """A run of ASCII punctuation is a token of its own."""
 
     def with_bigrams(unigrams: Column) -> Column:
         seconds = F.slice(unigrams, 2, F.size(unigrams))
         return F.concat(unigrams, F.transform(seconds, lambda second, at: F.xxhash64(unigrams[at], second)))
 
-    tokens = F.array_remove(F.split(F.regexp_replace(text, PUNCTUATION_OR_BREAK, " $1 "), " "), "")
+    tokens = _between_spaces(F.regexp_replace(line, PUNCTUATION, " $0 "))
     return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
