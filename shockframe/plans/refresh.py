@@ -1,6 +1,7 @@
 """Keeping stored closes, and the tables derived from them, current as quotes arrive late or are corrected."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shockframe.operators.timeline import date_order, extents
 from shockframe.plans import prices
 from shockframe.plans.prices import HORIZON, VOLATILITY_SPAN
 from shockframe.sources.store import Table, by_hash
-from shockframe.workspace import cached, materialize
+from shockframe.workspace import cached, materialize, tasks_for
 
 # The earliest label that a close can change needs a full volatility span behind it.
 CONTEXT_ROWS = HORIZON + VOLATILITY_SPAN
@@ -33,7 +34,8 @@ def refresh_indicators(table: Table, quotes: DataFrame, columns: Sequence[str],
     own inside this one. Running again with the same quotes, also after a stop between the tables, gives
     the same result.
     """
-    closes = Table(table.spark, f"{table.path}/closes", deltas=table.deltas)
+    table = replace(table, gather=False)
+    closes = Table(table.spark, f"{table.path}/closes", deltas=table.deltas, gather=False)
     by_series = by_hash(SERIES, CALENDAR_BUCKETS)
     calendar = Table(table.spark, f"{table.path}/calendar", [SERIES, "month"], by_series, deltas=table.deltas)
 
@@ -43,7 +45,9 @@ def refresh_indicators(table: Table, quotes: DataFrame, columns: Sequence[str],
     merge_quotes(closes, quotes)
     calendar.upsert(months_of(prices.quoted_prices(quotes) if calendar.exists() else closes.read()))
     if not table.exists():
-        table.upsert(prices.labelled_prices(closes.read()).select(*DAY_KEY, *columns), keep)
+        stored = closes.read()
+        spread = stored.repartition(tasks_for(table.spark, stored.count()), SERIES)
+        table.upsert(prices.labelled_prices(spread).select(*DAY_KEY, *columns), keep)
         return
     with cached(extents(prices.quoted_prices(quotes)).drop("n_rows")) as arrivals:
         table.upsert(_within_reach(_history(closes, calendar, arrivals)).select(*DAY_KEY, *columns), keep)
@@ -57,15 +61,18 @@ def _history(closes: Table, calendar: Table, arrivals: DataFrame) -> DataFrame:
     (first_month,) = closes.partitions_of(usual_start)
     later_months = [month for month in closes.partitions() if first_month and month >= first_month]
     recent = closes.read(later_months).join(broadcast_if_small(arrivals), SERIES).where(is_recent)
-    context = recent.groupBy(*arrivals.columns).agg(F.count_if(day < first).alias("n_before"))
-    short = materialize(context.where(context.n_before < CONTEXT_ROWS).drop("n_before"))
+    counts = (F.count_if(day < first).alias("n_before"), F.count("*").alias("n_recent"))
+    context = materialize(recent.groupBy(*arrivals.columns).agg(*counts))
+    short = context.where(context.n_before < CONTEXT_ROWS).select(*arrivals.columns)
+    (most_rows,) = context.agg(F.sum(context.n_recent + CONTEXT_ROWS)).first()
 
     # A month in a series' calendar has a close, so that many months back are always enough. A new series has none.
     dated = calendar.read().join(short, SERIES).withColumn(DATE, F.date_sub(first, USUAL_CONTEXT_DAYS))
     months_back = F.row_number().over(Window.partitionBy(SERIES).orderBy(F.desc("month"))) - 1
     earlier = dated.where(F.col("month") <= F.expr(closes.partitioning)).withColumn("back", months_back)
     needed = earlier.where(earlier.back <= CONTEXT_ROWS).agg(F.collect_set("month")).first()[0]
-    return recent.unionByName(closes.read(needed).join(broadcast_if_small(short), SERIES).where(~is_recent))
+    older = closes.read(needed).join(broadcast_if_small(short), SERIES).where(~is_recent)
+    return recent.unionByName(older).repartition(tasks_for(closes.spark, most_rows or 0), SERIES)
 
 
 def _within_reach(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shockframe.ml.scaling import standardize_within
 from shockframe.operators.profile import describe
 from shockframe.operators.reshape import to_long, with_cell_numbers
 from shockframe.operators.timeline import end_of_period, extents, head_and_tail
-from shockframe.operators.versions import merge_actions
+from shockframe.operators.versions import merge_actions, with_earlier_value
 from shockframe.plans import prices, refresh
 from shockframe.sources.feeds import PAIRS, QUOTES
 from shockframe.sources.store import Table
@@ -118,9 +118,9 @@ def price_features_refresh(
     quotes, earlier = QUOTES.read(spark, data_dir), QUOTES.arrived_before(since)
     features = Table(spark, destination or scratch_path(spark, "price_features"))
     refresh.refresh_indicators(features, quotes.where(earlier), [*PRICE_FEATURES, TARGET])
-    old_targets = features.read().selectExpr(*DAY_KEY, f"{TARGET} AS old_target")
+    before = features.read()
     refresh.refresh_indicators(features, quotes.where(~earlier), [*PRICE_FEATURES, TARGET])
-    return features.read().join(old_targets, list(DAY_KEY), "left")
+    return with_earlier_value(before, features.read(), DAY_KEY, TARGET, "old_target")
 
 
 def complete_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
