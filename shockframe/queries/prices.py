@@ -13,9 +13,11 @@ from shockframe.operators.versions import merge_actions, with_earlier_value
 from shockframe.plans import prices, refresh
 from shockframe.sources.feeds import PAIRS, QUOTES
 from shockframe.sources.store import Table
-from shockframe.workspace import scratch_path
+from shockframe.workspace import scratch_path, tasks_for
 
 REFRESH_FROM = "2021-12-01"
+# Sorting the ten cells of a close takes about as much memory as this many wide rows.
+LONG_FORM_WEIGHT = 3
 
 
 def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,9 @@ def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price features as a long panel without null cells, numbered within each series."""
-    return with_cell_numbers(to_long(price_features(spark, data_dir), DAY_KEY), [SERIES], DATE)
+    tasks = tasks_for(spark, LONG_FORM_WEIGHT * QUOTES.read(spark, data_dir).count())
+    features = prices.price_features(read_closes(spark, data_dir).repartition(tasks, SERIES))
+    return with_cell_numbers(to_long(features, DAY_KEY), [SERIES], DATE)
 
 
 def standardize_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
