@@ -68,8 +68,11 @@ def head_tail(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
 
 def resample_end_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last rate, and its number of quotes, per day, week and month."""
-    quotes = prices.usable_quotes(QUOTES.read(spark, data_dir)).distinct()
-    periods = end_of_period(quotes, [SERIES], prices.QUOTE_ORDER, ["day", "week", "month"])
+    feed = QUOTES.read(spark, data_dir)
+    tasks = tasks_for(spark, feed.count())
+    # Nearly all quotes are distinct, so looking for copies before the shuffle would hold a whole split in memory.
+    quotes = prices.usable_quotes(feed).repartition(tasks, SERIES, *prices.QUOTE_ORDER).distinct()
+    periods = end_of_period(quotes, [SERIES], prices.QUOTE_ORDER, ["day", "week", "month"], tasks)
     return periods.selectExpr(SERIES, "grain", "period_start", "quoted_at", "rate", "n_rows AS n_quotes")
 
 
